@@ -1,0 +1,39 @@
+"""Joins against tables whose size is measured before they are broadcast."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest number of rows a measured table may have to be broadcast to every executor.
+BROADCAST_MAX_ROWS = 1_000_000
+
+
+def measured_join(
+    big: DataFrame,
+    small: DataFrame,
+    on: Sequence[str],
+    how: str = "inner",
+    max_rows: int = BROADCAST_MAX_ROWS,
+) -> DataFrame:
+    """Join ``big`` to ``small``, broadcasting ``small`` only when it has at most ``max_rows`` rows.
+
+    ``small`` is kept in executor storage and counted first, so the choice rests on its
+    actual size rather than an estimate.  Beyond the limit the join is a shuffle join, in
+    which adaptive execution still splits skewed partitions.
+    """
+    small = small.persist(StorageLevel.MEMORY_AND_DISK)
+    if small.count() <= max_rows:
+        return big.join(F.broadcast(small), list(on), how)
+    return big.join(small, list(on), how)
+
+
+def bounded_values(df: DataFrame, column: str, max_rows: int = 100_000) -> list:
+    """The distinct values of a small lookup table's column, refusing tables over ``max_rows``."""
+    values = df.select(column).distinct().limit(max_rows + 1).collect()
+    if len(values) > max_rows:
+        raise ValueError(f"{column} has more than {max_rows} values; use a join instead")
+    return sorted(r[0] for r in values if r[0] is not None)
