@@ -88,3 +88,65 @@ def important_words_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
     n = paged.select(*doc).distinct().count()
     best = tf.best_terms(tf.score(terms, doc, n), doc)
     return global_row_number(best, [tf.rounded().desc(), F.col("source_id"), F.col("page")], "rank")
+
+
+# Reference SQL (DuckDB), built on whole book strings.
+_CLEAN_LINES_SQL = "SELECT source_id, line_no, regexp_replace(line, '\\r$', '') AS line FROM book_lines"
+
+READ_BOOK_TEXT_SQL = f"""
+SELECT source_id, string_agg(line, chr(10) ORDER BY line_no) AS text, count(*) AS n_lines
+FROM ({_CLEAN_LINES_SQL}) GROUP BY source_id
+"""
+
+PUBLISH_BOOK_LINES_SQL = f"SELECT source_id, line_no, NULL::BLOB AS key, encode(line) AS value FROM ({_CLEAN_LINES_SQL})"
+
+_PAGED_LINES_SQL = f"""
+SELECT source_id, line_no, line,
+       coalesce(last_value(footer IGNORE NULLS) OVER (PARTITION BY source_id ORDER BY line_no
+                ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW), 2) AS page
+FROM (SELECT *, CASE WHEN contains(line, '|') THEN TRY_CAST(list_last(list_filter(
+             regexp_extract_all(line, '[^\\t\\n\\x0B\\f\\r \\x1C-\\x1F\\x{{85}}\\p{{Z}}]+'),
+             lambda t: regexp_full_match(t, '[0-9]+'))) AS BIGINT) + 1 END AS footer
+      FROM ({_CLEAN_LINES_SQL}))
+"""
+
+PUBLISH_PAGED_LINES_SQL = f"SELECT source_id, line_no, page::VARCHAR AS key, line AS value FROM ({_PAGED_LINES_SQL})"
+
+PAGE_PUBLISHER_SQL = f"""
+SELECT source_id, page, page::VARCHAR AS key, string_agg(line, ' ' ORDER BY line_no) AS text, count(*) AS n_lines
+FROM ({_PAGED_LINES_SQL}) GROUP BY source_id, page
+"""
+
+_PIECES_SQL = f"""
+SELECT source_id, unnest(generate_series(2, len(parts) + 1)) AS page, unnest(parts) AS text, len(parts) + 1 AS last_page
+FROM (SELECT source_id, str_split(string_agg(line, ' ' ORDER BY line_no), '|') AS parts
+      FROM ({_CLEAN_LINES_SQL}) GROUP BY source_id)
+"""
+
+SPLIT_PAGES_SQL = f"SELECT source_id, page, text FROM ({_PIECES_SQL}) WHERE page < last_page"
+
+CLEAN_PAGE_PUBLISHER_SQL = f"""
+SELECT source_id, page, page::VARCHAR AS key,
+       array_to_string(list_filter(regexp_extract_all(lower(text), '[\\p{{L}}\\p{{N}}_]+'),
+                                   lambda w: NOT list_contains(sw.words, w)), ' ') AS value
+FROM ({_PIECES_SQL}), (SELECT list(word) AS words FROM stop_words) sw
+"""
+
+_BEST_SQL = """
+WITH d AS ({docs}),
+n AS (SELECT count(*) AS n FROM (SELECT DISTINCT source_id, page FROM d)),
+t AS (SELECT source_id, page, unnest(regexp_extract_all(lower(text), '[\\p{{L}}\\p{{N}}_]+')) AS term FROM d),
+tf AS (SELECT source_id, page, term, count(*) AS tf FROM t
+       WHERE term NOT IN (SELECT word FROM stop_words) GROUP BY ALL),
+df AS (SELECT term, count(*) AS df FROM tf GROUP BY term),
+s AS (SELECT source_id, page, term, tf * log10(n.n / df) AS tfidf FROM tf JOIN df USING (term), n)
+SELECT source_id, page, term, tfidf FROM s
+QUALIFY row_number() OVER (PARTITION BY source_id, page ORDER BY round(tfidf, 9) DESC, term) = 1
+"""
+
+IMPORTANT_WORDS_BY_DELIMITER_SQL = _BEST_SQL.format(docs=SPLIT_PAGES_SQL)
+
+IMPORTANT_WORDS_BATCH_SQL = f"""
+SELECT *, row_number() OVER (ORDER BY round(tfidf, 9) DESC, source_id, page) AS rank
+FROM ({_BEST_SQL.format(docs=f"SELECT source_id, page, line AS text FROM ({_PAGED_LINES_SQL})")})
+"""

@@ -27,3 +27,26 @@ def sensor_window_max_per_sensor(spark: SparkSession, tables_dir: str) -> DataFr
 def sensor_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sensor windows whose largest valid reading is above the alert threshold."""
     return sensors.window_max(read_table(spark, tables_dir, "sensor_records"), WINDOW, keys=["sensor"], above=ALERT_ABOVE)
+
+
+# Reference SQL (DuckDB): a reading is an optional sign and ASCII digits within ASCII white space.
+_READING_SQL = (
+    "CASE WHEN regexp_full_match(value, '[\\t\\n\\x0B\\f\\r ]*[+-]?[0-9]+[\\t\\n\\x0B\\f\\r ]*') "
+    "THEN TRY_CAST(regexp_extract(value, '[+-]?[0-9]+') AS BIGINT) END"
+)
+
+PARSE_SENSOR_READINGS_SQL = f"""
+SELECT partition, "offset", ts, sensor, reading, reading IS NOT NULL AS valid
+FROM (SELECT DISTINCT partition, "offset", ts, key AS sensor, {_READING_SQL} AS reading FROM sensor_records)
+"""
+
+_WINDOW_MAX_SQL = f"""
+SELECT sensor, make_timestamp(ws) AS window_start, make_timestamp(ws + 5000000) AS window_end,
+       max(reading) AS max_reading
+FROM (SELECT key AS sensor, epoch_us(ts) // 5000000 * 5000000 AS ws, {_READING_SQL} AS reading
+      FROM sensor_records)
+WHERE reading IS NOT NULL GROUP BY sensor, ws
+"""
+
+SENSOR_WINDOW_MAX_PER_SENSOR_SQL = _WINDOW_MAX_SQL
+SENSOR_ALERTS_SQL = f"SELECT * FROM ({_WINDOW_MAX_SQL}) WHERE max_reading > 40"

@@ -99,3 +99,77 @@ def important_words_windowed(spark: SparkSession, tables_dir: str) -> DataFrame:
 def important_words_stream_counted_n(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per window, each page's best term with N counted per window, top 400 pages."""
     return _windowed_top(tf.tfidf(windowed_documents(spark, tables_dir), by=["window_start"]))
+
+
+# Reference SQL (DuckDB).  Terms are runs of characters other than Unicode white space.
+WHITESPACE_TERM_SQL = "'[^\\t\\n\\x0B\\f\\r \\x1C-\\x1F\\x{85}\\p{Z}]+'"
+_DOCS_SQL = """
+SELECT key AS doc_id, coalesce(value, '') AS text
+FROM (SELECT DISTINCT partition, "offset", key, value FROM page_records WHERE key IS NOT NULL)
+"""
+_SCORES_SQL = f"""
+WITH d AS ({_DOCS_SQL}),
+n AS (SELECT count(DISTINCT doc_id) AS n FROM d),
+tf AS (SELECT doc_id, term, count(*) AS tf
+       FROM (SELECT doc_id, unnest(regexp_extract_all(text, {WHITESPACE_TERM_SQL})) AS term FROM d)
+       GROUP BY ALL),
+df AS (SELECT term, count(*) AS df FROM tf GROUP BY term)
+SELECT doc_id, term, tf, log10(@N@ / df) AS idf, tf * log10(@N@ / df) AS tfidf
+FROM tf JOIN df USING (term), n
+"""
+TFIDF_SCORES_SQL = _SCORES_SQL.replace("@N@", "n.n")
+TFIDF_SCORES_FIXED_N_SQL = _SCORES_SQL.replace("@N@", "347.0")
+
+TERM_IDF_SQL = f"SELECT DISTINCT term, count(*) OVER (PARTITION BY term) AS df, idf FROM ({TFIDF_SCORES_SQL})"
+
+BEST_TERM_PER_PAGE_SQL = f"""
+SELECT doc_id, term, tfidf FROM ({TFIDF_SCORES_SQL})
+QUALIFY row_number() OVER (PARTITION BY doc_id ORDER BY round(tfidf, 9) DESC, term) = 1
+"""
+
+RANK_PAGES_SQL = f"""
+SELECT row_number() OVER (ORDER BY round(tfidf, 9) DESC, doc_id) AS rank, doc_id, term, tfidf
+FROM ({BEST_TERM_PER_PAGE_SQL}) ORDER BY rank LIMIT 400
+"""
+
+TOP_SCORES_SQL = f"""
+SELECT doc_id, CASE WHEN regexp_full_match(trim(doc_id), '[+-]?[0-9]+') THEN TRY_CAST(trim(doc_id) AS BIGINT) END AS page,
+       term, tfidf
+FROM (SELECT * FROM ({TFIDF_SCORES_SQL}) ORDER BY round(tfidf, 9) DESC, doc_id, term LIMIT 2000)
+WHERE tfidf > 3
+"""
+
+PAGE_DOCUMENTS_SQL = """
+SELECT key AS doc_id, string_agg(coalesce(value, ''), ' ' ORDER BY ts, partition, "offset") AS text,
+       count(*) AS n_records
+FROM (SELECT DISTINCT partition, "offset", ts, key, value FROM page_records WHERE key IS NOT NULL)
+GROUP BY key
+"""
+
+WINDOW_RECORD_COUNTS_SQL = """
+SELECT make_timestamp(epoch_us(ts) // 30000000 * 30000000) AS window_start, count(*) AS count
+FROM (SELECT DISTINCT partition, "offset", ts FROM page_records) GROUP BY ALL
+"""
+
+_WINDOWED_SCORES_SQL = f"""
+WITH d AS (SELECT epoch_us(ts) // 30000000 * 30000000 AS ws, key AS doc_id, coalesce(value, '') AS text
+           FROM (SELECT DISTINCT partition, "offset", ts, key, value FROM page_records WHERE key IS NOT NULL)),
+n AS (SELECT ws, count(DISTINCT doc_id) AS n FROM d GROUP BY ws),
+tf AS (SELECT ws, doc_id, term, count(*) AS tf
+       FROM (SELECT ws, doc_id, unnest(regexp_extract_all(text, {WHITESPACE_TERM_SQL})) AS term FROM d)
+       GROUP BY ALL),
+df AS (SELECT ws, term, count(*) AS df FROM tf GROUP BY ws, term)
+SELECT make_timestamp(ws) AS window_start, doc_id, term, tf, log10(@N@ / df) AS idf, tf * log10(@N@ / df) AS tfidf
+FROM tf JOIN df USING (ws, term) JOIN n USING (ws)
+"""
+WINDOWED_TFIDF_SCORES_SQL = _WINDOWED_SCORES_SQL.replace("@N@", "347.0")
+
+_WINDOWED_TOP_SQL = """
+SELECT window_start, doc_id, term, tfidf,
+       row_number() OVER (PARTITION BY window_start ORDER BY round(tfidf, 9) DESC, doc_id) AS rank
+FROM (SELECT * FROM (@SCORES@)
+      QUALIFY row_number() OVER (PARTITION BY window_start, doc_id ORDER BY round(tfidf, 9) DESC, term) = 1)
+QUALIFY rank <= 400
+"""
+IMPORTANT_WORDS_WINDOWED_SQL = _WINDOWED_TOP_SQL.replace("@SCORES@", WINDOWED_TFIDF_SCORES_SQL)
+IMPORTANT_WORDS_STREAM_COUNTED_N_SQL = _WINDOWED_TOP_SQL.replace("@SCORES@", _WINDOWED_SCORES_SQL.replace("@N@", "n.n"))
