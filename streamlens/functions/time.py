@@ -32,8 +32,8 @@ def duration_micros(d: str | timedelta | int | float) -> int:
         if unit not in _UNITS:
             raise ValueError(f"unknown duration unit in {d!r}")
         total += int(round(float(amount) * _UNITS[unit]))
-    if total <= 0:
-        raise ValueError(f"duration must be positive: {d!r}")
+    if total < 0:
+        raise ValueError(f"duration must not be negative: {d!r}")
     return total
 
 

@@ -64,21 +64,24 @@ def _view_fields(records: DataFrame, tag: str) -> DataFrame:
     )
 
 
-def parse_views(records: DataFrame, tag: str = VIEW_TAG) -> tuple[DataFrame, DataFrame]:
+def parse_views(records: DataFrame, tag: str = VIEW_TAG, dedupe: bool = True) -> tuple[DataFrame, DataFrame]:
     """Typed page views and rejected records from a page-view topic.
 
     A view is valid when its key is set and its value is a JSON object with an integer
     ``timestamp`` (epoch ms), ``_t`` absent or equal to ``tag``, and ``user`` and ``page``
     strings, JSON null or absent.  Returns ``(views, rejects)``; views have one row per
-    record, columns ``VIEW_COLUMNS``.  Rejects keep the raw record.
+    record, columns ``VIEW_COLUMNS``.  Rejects keep the raw record.  Without ``dedupe``
+    (for streams, which drop copies in their state) every delivered row is returned.
     """
     parsed = _view_fields(records, tag)
-    views = distinct_records(parsed.where("_valid").select(*VIEW_COLUMNS))
+    views = parsed.where("_valid").select(*VIEW_COLUMNS)
     rejects = parsed.where(~F.col("_valid")).select("partition", "offset", "ts", F.col("user_key").alias("key"), "value")
-    return views, distinct_records(rejects)
+    if not dedupe:
+        return views, rejects
+    return distinct_records(views), distinct_records(rejects)
 
 
-def parse_profiles(records: DataFrame, tag: str = PROFILE_TAG) -> tuple[DataFrame, DataFrame]:
+def parse_profiles(records: DataFrame, tag: str = PROFILE_TAG, dedupe: bool = True) -> tuple[DataFrame, DataFrame]:
     """Typed profile changes and deletions, and rejected records, from a profile changelog.
 
     A null value is a deletion at the record time.  A change is a JSON object with a string
@@ -103,9 +106,21 @@ def parse_profiles(records: DataFrame, tag: str = PROFILE_TAG) -> tuple[DataFram
         (is_delete | F.coalesce(change, F.lit(False))).alias("_valid"),
         "value",
     )
-    profiles = distinct_records(parsed.where("_valid").select(*PROFILE_COLUMNS))
+    profiles = parsed.where("_valid").select(*PROFILE_COLUMNS)
     rejects = parsed.where(~F.col("_valid")).select("partition", "offset", "ts", F.col("user_key").alias("key"), "value")
-    return profiles, distinct_records(rejects)
+    if not dedupe:
+        return profiles, rejects
+    return distinct_records(profiles), distinct_records(rejects)
+
+
+def parse_view_stream(records: DataFrame, tag: str = VIEW_TAG) -> tuple[DataFrame, DataFrame]:
+    """``parse_views`` for a stream: every delivered row, copies included."""
+    return parse_views(records, tag, dedupe=False)
+
+
+def parse_profile_stream(records: DataFrame, tag: str = PROFILE_TAG) -> tuple[DataFrame, DataFrame]:
+    """``parse_profiles`` for a stream: every delivered row, copies included."""
+    return parse_profiles(records, tag, dedupe=False)
 
 
 def current_regions(profiles: DataFrame) -> DataFrame:

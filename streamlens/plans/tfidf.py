@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streamlens.functions.time import tumbling_start
@@ -86,9 +86,8 @@ def windowed_tfidf_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _windowed_top(scores: DataFrame) -> DataFrame:
     best = tf.best_terms(scores, ["window_start", "doc_id"])
-    order = Window.partitionBy("window_start").orderBy(tf.rounded().desc(), F.col("doc_id"))
-    ranked = best.withColumn("rank", F.row_number().over(order).cast("long"))
-    return ranked.where(F.col("rank") <= TOP_PAGES).select("window_start", "doc_id", "term", "tfidf", "rank")
+    ranked = tf.rank_within(best, ["window_start"], ["doc_id"], TOP_PAGES)
+    return ranked.select("window_start", "doc_id", "term", "tfidf", "rank")
 
 
 def important_words_windowed(spark: SparkSession, tables_dir: str) -> DataFrame:
