@@ -189,3 +189,13 @@ SELECT encode(label) || unhex(lpad(hex(epoch_ms(window_start)), 16, '0')) AS key
        unhex(lpad(hex(count), 16, '0')) AS value
 FROM ({KEYWORD_WINDOW_COUNTS_SQL})
 """
+
+KEYWORD_MONITOR_SQL = f"""
+WITH ok AS (SELECT * FROM ({_STREAM_TIME_SQL})
+            WHERE stream_time IS NULL OR {_WINDOW_US_SQL} + 5000000 > epoch_us(stream_time)),
+mx AS (SELECT max(epoch_us(ts)) AS m FROM line_records),
+t AS (SELECT {_WINDOW_US_SQL} AS ws, unnest({NONWORD_TOKENS_SQL}) AS term FROM ok)
+SELECT make_timestamp(ws) AS window_start, make_timestamp(ws + 5000000) AS window_end,
+       CASE WHEN contains(term, 'harry') THEN 'harry' ELSE 'temp' END AS label, count(*) AS count
+FROM t, mx WHERE ws + 5000000 <= mx.m GROUP BY ALL
+"""

@@ -50,3 +50,9 @@ WHERE reading IS NOT NULL GROUP BY sensor, ws
 
 SENSOR_WINDOW_MAX_PER_SENSOR_SQL = _WINDOW_MAX_SQL
 SENSOR_ALERTS_SQL = f"SELECT * FROM ({_WINDOW_MAX_SQL}) WHERE max_reading > 40"
+
+SENSOR_MAX_MONITOR_SQL = f"""
+SELECT make_timestamp(ws) AS window_start, make_timestamp(ws + 5000000) AS window_end, max(reading) AS max_reading
+FROM (SELECT epoch_us(ts) // 5000000 * 5000000 AS ws, {_READING_SQL} AS reading FROM sensor_records)
+WHERE reading IS NOT NULL GROUP BY ws
+"""
