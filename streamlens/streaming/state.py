@@ -28,7 +28,10 @@ def partition_stream_time():
     """
 
     def stream_time(key: tuple, chunks: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-        batch = pd.concat(list(chunks), ignore_index=True)
+        parts = [c for c in chunks if not c.empty]
+        if not parts:
+            return
+        batch = pd.concat(parts, ignore_index=True)
         max_offset, stream_time = state.get if state.exists else (-1, None)
         batch = batch[batch["offset"] > max_offset].drop_duplicates("offset").sort_values("offset")
         if batch.empty:
@@ -104,7 +107,10 @@ def versioned_lookup(default: str, inclusive: bool, retention_us: int):
     """
 
     def lookup(key: tuple, chunks: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-        batch = pd.concat(list(chunks), ignore_index=True)
+        parts = [c for c in chunks if not c.empty]
+        if not parts:
+            return
+        batch = pd.concat(parts, ignore_index=True)
         if state.exists:
             versions_json, seen_json, horizon = state.get
             versions = json.loads(versions_json)
@@ -121,7 +127,7 @@ def versioned_lookup(default: str, inclusive: bool, retention_us: int):
         times = np.array([v[0] for v in versions], dtype="int64")
 
         views = batch[batch["kind"] == "v"].drop_duplicates(["partition", "offset"])
-        keep = [(int(p), int(o)) not in seen for p, o in zip(views["partition"], views["offset"])]
+        keep = np.array([(int(p), int(o)) not in seen for p, o in zip(views["partition"], views["offset"])], dtype=bool)
         views = views[keep]
         regions = []
         side = "right" if inclusive else "left"
