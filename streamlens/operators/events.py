@@ -15,15 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from streamlens.functions.parsing import (
-    is_absent_or_equal,
-    is_string_null_or_absent,
-    json_integer,
-    json_string,
-    json_type,
-    millis_to_timestamp,
-    parse_json,
-)
+from streamlens.functions.parsing import json_field, json_type, millis_to_timestamp, parse_json
 from streamlens.functions.time import duration_micros
 from streamlens.operators.scan import blocked_scan
 from streamlens.sources.tables import distinct_records
@@ -40,25 +32,56 @@ def _is_object(doc: Column) -> Column:
     return F.coalesce(json_type(doc).startswith("OBJECT"), F.lit(False))
 
 
+def _with_fields(records: DataFrame, names: list[str]) -> DataFrame:
+    """Add ``_doc`` (the payload parsed once as a variant) and one variant column ``_f_<name>`` per field.
+
+    Each step is its own projection so that the parse runs once per row, not once per use.
+    """
+    parsed = records.withColumn("_doc", parse_json(F.col("value")))
+    fields = [json_field(F.col("_doc"), n).alias(f"_f_{n}") for n in names]
+    return parsed.select("*", json_type(F.col("_doc")).alias("_doc_type"), *fields)
+
+
+def _string_of(field: str) -> Column:
+    f = F.col(field)
+    return F.when(json_type(f) == "STRING", F.try_variant_get(f, "$", "string"))
+
+
+def _integer_of(field: str) -> Column:
+    f = F.col(field)
+    return F.when(json_type(f) == "BIGINT", F.try_variant_get(f, "$", "long"))
+
+
+def _absent_or_equal(field: str, value: str) -> Column:
+    return F.col(field).isNull() | F.coalesce(_string_of(field) == F.lit(value), F.lit(False))
+
+
+def _string_null_or_absent(field: str) -> Column:
+    t = json_type(F.col(field))
+    return t.isNull() | t.isin("STRING", "VOID")
+
+
 def _view_fields(records: DataFrame, tag: str) -> DataFrame:
-    doc = parse_json(F.col("value"))
-    millis = json_integer(doc, "timestamp")
+    fields = _with_fields(records, ["timestamp", "_t", "user", "page"])
+    typed = fields.select(
+        "*", millis_to_timestamp(_integer_of("_f_timestamp")).alias("_event_ts"),
+    )
     valid = (
         F.col("key").isNotNull()
-        & _is_object(doc)
-        & millis_to_timestamp(millis).isNotNull()
-        & is_absent_or_equal(doc, "_t", tag)
-        & is_string_null_or_absent(doc, "user")
-        & is_string_null_or_absent(doc, "page")
+        & F.coalesce(F.col("_doc_type").startswith("OBJECT"), F.lit(False))
+        & F.col("_event_ts").isNotNull()
+        & _absent_or_equal("_f__t", tag)
+        & _string_null_or_absent("_f_user")
+        & _string_null_or_absent("_f_page")
     )
-    return records.select(
+    return typed.select(
         "partition",
         "offset",
         "ts",
         F.col("key").alias("user_key"),
-        json_string(doc, "user").alias("user"),
-        json_string(doc, "page").alias("page"),
-        millis_to_timestamp(millis).alias("event_ts"),
+        _string_of("_f_user").alias("user"),
+        _string_of("_f_page").alias("page"),
+        F.col("_event_ts").alias("event_ts"),
         F.coalesce(valid, F.lit(False)).alias("_valid"),
         "value",
     )
@@ -74,11 +97,13 @@ def parse_views(records: DataFrame, tag: str = VIEW_TAG, dedupe: bool = True) ->
     (for streams, which drop copies in their state) every delivered row is returned.
     """
     parsed = _view_fields(records, tag)
+    if dedupe:
+        # Copies are collapsed before the validity filter: a filter on the aggregated flag
+        # stays above the aggregation, so payloads are parsed once, after the exchange.
+        parsed = distinct_records(parsed)
     views = parsed.where("_valid").select(*VIEW_COLUMNS)
     rejects = parsed.where(~F.col("_valid")).select("partition", "offset", "ts", F.col("user_key").alias("key"), "value")
-    if not dedupe:
-        return views, rejects
-    return distinct_records(views), distinct_records(rejects)
+    return views, rejects
 
 
 def parse_profiles(records: DataFrame, tag: str = PROFILE_TAG, dedupe: bool = True) -> tuple[DataFrame, DataFrame]:
@@ -89,28 +114,35 @@ def parse_profiles(records: DataFrame, tag: str = PROFILE_TAG, dedupe: bool = Tr
     Anything else is rejected, never read as a deletion.  Records without a key are dropped.
     Returns ``(profiles, rejects)`` with profile columns ``PROFILE_COLUMNS``.
     """
-    doc = parse_json(F.col("value"))
-    region = json_string(doc, "region")
-    event_ts = millis_to_timestamp(json_integer(doc, "timestamp"))
+    fields = _with_fields(records.where(F.col("key").isNotNull()), ["region", "timestamp", "_t"])
+    typed = fields.select(
+        "*",
+        _string_of("_f_region").alias("_region"),
+        millis_to_timestamp(_integer_of("_f_timestamp")).alias("_event_ts"),
+    )
     is_delete = F.col("value").isNull()
-    change = _is_object(doc) & region.isNotNull() & event_ts.isNotNull() & is_absent_or_equal(doc, "_t", tag)
-    keyed = records.where(F.col("key").isNotNull())
-    parsed = keyed.select(
+    change = (
+        F.coalesce(F.col("_doc_type").startswith("OBJECT"), F.lit(False))
+        & F.col("_region").isNotNull()
+        & F.col("_event_ts").isNotNull()
+        & _absent_or_equal("_f__t", tag)
+    )
+    parsed = typed.select(
         "partition",
         "offset",
         "ts",
         F.col("key").alias("user_key"),
-        F.when(~is_delete, region).alias("region"),
-        F.when(is_delete, F.col("ts")).otherwise(event_ts).alias("event_ts"),
+        F.when(~is_delete, F.col("_region")).alias("region"),
+        F.when(is_delete, F.col("ts")).otherwise(F.col("_event_ts")).alias("event_ts"),
         is_delete.alias("is_delete"),
         (is_delete | F.coalesce(change, F.lit(False))).alias("_valid"),
         "value",
     )
+    if dedupe:
+        parsed = distinct_records(parsed)
     profiles = parsed.where("_valid").select(*PROFILE_COLUMNS)
     rejects = parsed.where(~F.col("_valid")).select("partition", "offset", "ts", F.col("user_key").alias("key"), "value")
-    if not dedupe:
-        return profiles, rejects
-    return distinct_records(profiles), distinct_records(rejects)
+    return profiles, rejects
 
 
 def parse_view_stream(records: DataFrame, tag: str = VIEW_TAG) -> tuple[DataFrame, DataFrame]:

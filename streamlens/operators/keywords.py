@@ -12,6 +12,8 @@ results, and the window totals are summed with partial (map-side) aggregation.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,6 +24,9 @@ from streamlens.sources.tables import RECORD_ID, distinct_records
 
 KEYWORD = "harry"
 OTHER_LABEL = "temp"
+# A maximal run of the characters the nonword tokenizer keeps, and a line starting with a separator.
+WORD_RUN = "[A-Za-z0-9_]+"
+LEADING_SEPARATOR = "^[^A-Za-z0-9_]"
 
 
 def tokenize(records: DataFrame, mode: str = "nonword", text: str = "value", keep: list[str] | None = None) -> DataFrame:
@@ -67,26 +72,35 @@ def record_keyword_counts(
 ) -> DataFrame:
     """Per record: ``(partition, offset, ts, window_start, n_keyword, n_other)``.
 
-    Counts come from the nonword token array of the line without exploding it.
+    The counts equal those of the line's nonword tokens (see ``nonword_tokens``) but are
+    computed with regular-expression counts that stay inside generated code: non-empty
+    tokens are the maximal runs of word characters; an empty token is the whole of an empty
+    line or the piece before a leading separator.
     """
-    toks = tokens(F.col("value"), "nonword")
-    if not keep_empty:
-        toks = F.filter(toks, lambda t: t != F.lit(""))
-    if match == "substring":
-        hits = F.filter(toks, lambda t: t.contains(keyword))
-    elif match == "exact":
-        hits = F.filter(toks, lambda t: t == F.lit(keyword))
-    else:
+    if match not in ("substring", "exact"):
         raise ValueError("match must be 'substring' or 'exact'")
-    n_all = F.coalesce(F.size(toks), F.lit(-1))
-    n_hit = F.coalesce(F.size(hits), F.lit(0))
+    lowered = F.lower(F.col("value"))
+    runs = F.size(F.regexp_extract_all(lowered, F.lit(WORD_RUN), 0))
+    leading_empty = lowered.rlike(LEADING_SEPARATOR) & (runs > 0)
+    n_empty = F.when(lowered == F.lit(""), 1).when(leading_empty, 1).otherwise(0)
+    n_all = runs + n_empty if keep_empty else runs
+    if keyword == "":
+        n_hit = n_all
+    elif not re.fullmatch(r"[a-z0-9_]+", keyword):
+        n_hit = F.lit(0)
+    elif match == "substring":
+        n_hit = F.size(F.regexp_extract_all(lowered, F.lit(f"[A-Za-z0-9_]*{keyword}[A-Za-z0-9_]*"), 0))
+    else:
+        n_hit = F.size(F.regexp_extract_all(lowered, F.lit(f"(?<![A-Za-z0-9_]){keyword}(?![A-Za-z0-9_])"), 0))
+    n_all = F.coalesce(n_all, F.lit(0))
+    n_hit = F.coalesce(n_hit, F.lit(0))
     return records.select(
         "partition",
         "offset",
         "ts",
         tumbling_start(F.col("ts"), size).alias("window_start"),
         n_hit.cast("long").alias("n_keyword"),
-        F.when(n_all < 0, F.lit(0)).otherwise(n_all - n_hit).cast("long").alias("n_other"),
+        (n_all - n_hit).cast("long").alias("n_other"),
     )
 
 

@@ -22,8 +22,24 @@ def table_path(base_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
-    """The Parquet table ``name`` under ``base_dir``."""
-    return spark.read.parquet(table_path(base_dir, name))
+    """The Parquet table ``name`` under ``base_dir``, spread over the cluster when its scan is narrow."""
+    return spread(spark.read.parquet(table_path(base_dir, name)))
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Hash-partition a table whose scan has fewer splits than the cluster has cores.
+
+    A large input already arrives in many splits and is left alone.  A small file with a
+    single row group would otherwise put all per-row work (tokenizing, JSON parsing) in
+    one task.  Topic tables are spread on their record id, the key on which copies are
+    collapsed, so the de-duplication that follows needs no second exchange.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    if set(RECORD_ID) <= set(df.columns):
+        return df.repartition(cores, *RECORD_ID)
+    return df.repartition(cores)
 
 
 def distinct_records(records: DataFrame, id_cols: list[str] | None = None) -> DataFrame:
