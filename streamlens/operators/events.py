@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from streamlens.functions.parsing import json_field, json_type, millis_to_timestamp, parse_json
 from streamlens.functions.time import duration_micros
 from streamlens.operators.scan import blocked_scan
-from streamlens.sources.tables import distinct_records
+from streamlens.sources.tables import checkpoint_root, distinct_records
 
 UNKNOWN_REGION = "UNKNOWN"
 VIEW_TAG = "pv"
@@ -174,6 +174,7 @@ def enrich_views(
     default: str = UNKNOWN_REGION,
     inclusive: bool = False,
     bucket: str = "1 hour",
+    checkpoint: bool = True,
 ) -> DataFrame:
     """Each view with the region its user had at the view's event time.
 
@@ -201,6 +202,11 @@ def enrich_views(
         F.struct("region", "is_delete").alias("_profile"),
     )
     merged = v.unionByName(p).withColumn("_bucket", F.floor(F.unix_micros("event_ts") / F.lit(bucket_us)))
+    if checkpoint:
+        # The scan reads its input twice; a checkpoint in the session's checkpoint folder
+        # keeps the payload parsing and de-duplication to one pass.
+        checkpoint_root(merged.sparkSession)
+        merged = merged.checkpoint(eager=True)
     scanned = blocked_scan(
         merged,
         keys=["user_key"],

@@ -35,6 +35,9 @@ def blocked_scan(
     that order.  ``how`` is ``last`` (latest non-null value), ``max`` or ``sum``.  With
     ``include_current`` the row's own value counts, otherwise only strictly earlier rows do.
     The order must be total within a key for the result to be deterministic.
+
+    ``df`` is read twice (the block scan and the per-block totals); pass a checkpointed or
+    cheaply recomputed frame when producing it is expensive.
     """
     if how not in _HOW:
         raise ValueError(f"how must be one of {_HOW}")

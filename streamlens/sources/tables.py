@@ -52,21 +52,25 @@ def distinct_records(records: DataFrame, id_cols: list[str] | None = None) -> Da
     return records.dropDuplicates(id_cols or RECORD_ID)
 
 
-def work_dir(spark: SparkSession, name: str) -> str:
-    """A fresh folder for the outputs and checkpoints of one run of job ``name``.
+def checkpoint_root(spark: SparkSession) -> str:
+    """The session's checkpoint folder (``spark.checkpoint.dir``), shared by every executor on a cluster.
 
-    The folder lies under the session's ``spark.checkpoint.dir``, which on a cluster names
-    storage that every executor shares.  Only a local session without that setting gets a
-    new temporary folder, set as its checkpoint folder.
+    Only a local session without one gets a new temporary folder as its checkpoint folder.
     """
     base = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not base:
-        master = spark.sparkContext.master
-        if not master.startswith("local"):
+        if not spark.sparkContext.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="streamlens-"))
         base = spark.sparkContext.getCheckpointDir()
-    return _join(base, f"{name}-{uuid.uuid4().hex[:12]}")
+    elif not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(base)
+    return base
+
+
+def work_dir(spark: SparkSession, name: str) -> str:
+    """A fresh folder for the outputs and checkpoints of one run of job ``name``, under ``checkpoint_root``."""
+    return _join(checkpoint_root(spark), f"{name}-{uuid.uuid4().hex[:12]}")
 
 
 def _join(base: str, name: str) -> str:
