@@ -14,7 +14,8 @@ from streamlens.sources.tables import read_table, work_dir
 
 
 def _book(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "book_lines")
+    # Book jobs partition lines by source (and line block) themselves.
+    return read_table(spark, tables_dir, "book_lines", spread_narrow=False)
 
 
 def stop_word_list(spark: SparkSession, tables_dir: str) -> list[str]:
@@ -72,8 +73,9 @@ def clean_page_publisher(spark: SparkSession, tables_dir: str) -> DataFrame:
 def important_words_by_delimiter(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each delimiter piece's best cleaned word by TF-IDF."""
     stop = stop_word_list(spark, tables_dir)
-    segs = pg.delimiter_segments(_book(spark, tables_dir)).where(~F.col("is_last"))
     doc = ["source_id", "page"]
+    # Clustering by page once lets the term count and the best-term pick run without a shuffle.
+    segs = pg.delimiter_segments(_book(spark, tables_dir)).where(~F.col("is_last")).repartition(*doc)
     terms = tf.term_frequency(segs, doc, terms=pg.clean_words(F.col("segment"), stop))
     n = segs.select(*doc).distinct().count()
     return tf.best_terms(tf.score(terms, doc, n), doc)
@@ -82,8 +84,8 @@ def important_words_by_delimiter(spark: SparkSession, tables_dir: str) -> DataFr
 def important_words_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each footer-delimited page's best cleaned word by TF-IDF, all pages ranked by it."""
     stop = stop_word_list(spark, tables_dir)
-    paged = pg.assign_pages(_book(spark, tables_dir))
     doc = ["source_id", "page"]
+    paged = pg.assign_pages(_book(spark, tables_dir)).repartition(*doc)
     terms = tf.term_frequency(paged, doc, terms=pg.clean_words(F.col("line"), stop))
     n = paged.select(*doc).distinct().count()
     best = tf.best_terms(tf.score(terms, doc, n), doc)

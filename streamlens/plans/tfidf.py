@@ -17,7 +17,8 @@ TOP_PAGES = 400
 
 
 def _pages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "page_records")
+    # Documents are repartitioned by their key straight away, so no spreading first.
+    return read_table(spark, tables_dir, "page_records", spread_narrow=False)
 
 
 def page_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

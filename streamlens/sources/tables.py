@@ -21,9 +21,13 @@ def table_path(base_dir: str, name: str) -> str:
     return os.path.join(base_dir, f"{name}.parquet")
 
 
-def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
-    """The Parquet table ``name`` under ``base_dir``, spread over the cluster when its scan is narrow."""
-    return spread(spark.read.parquet(table_path(base_dir, name)))
+def read_table(spark: SparkSession, base_dir: str, name: str, spread_narrow: bool = True) -> DataFrame:
+    """The Parquet table ``name`` under ``base_dir``, spread over the cluster when its scan is narrow.
+
+    Pass ``spread_narrow=False`` when the job repartitions the rows by its own key next.
+    """
+    df = spark.read.parquet(table_path(base_dir, name))
+    return spread(df) if spread_narrow else df
 
 
 def spread(df: DataFrame) -> DataFrame:
