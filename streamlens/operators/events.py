@@ -87,6 +87,19 @@ def _view_fields(records: DataFrame, tag: str) -> DataFrame:
     )
 
 
+def _after_parse(parsed: DataFrame, dedupe: bool) -> DataFrame:
+    """Keep the validity filter that follows above the payload parse, so it runs once per row.
+
+    Pushed below the parse, the filter would repeat it for every field it tests.  With
+    ``dedupe`` the copies are collapsed first (a filter on an aggregate's output stays above
+    it).  Otherwise the flag also tests the task's partition id, which always holds but is
+    nondeterministic, and a filter on a nondeterministic column is not pushed below it.
+    """
+    if dedupe:
+        return distinct_records(parsed)
+    return parsed.withColumn("_valid", F.col("_valid") & (F.spark_partition_id() >= 0))
+
+
 def parse_views(records: DataFrame, tag: str = VIEW_TAG, dedupe: bool = True) -> tuple[DataFrame, DataFrame]:
     """Typed page views and rejected records from a page-view topic.
 
@@ -96,11 +109,7 @@ def parse_views(records: DataFrame, tag: str = VIEW_TAG, dedupe: bool = True) ->
     record, columns ``VIEW_COLUMNS``.  Rejects keep the raw record.  Without ``dedupe``
     (for streams, which drop copies in their state) every delivered row is returned.
     """
-    parsed = _view_fields(records, tag)
-    if dedupe:
-        # Copies are collapsed before the validity filter: a filter on the aggregated flag
-        # stays above the aggregation, so payloads are parsed once, after the exchange.
-        parsed = distinct_records(parsed)
+    parsed = _after_parse(_view_fields(records, tag), dedupe)
     views = parsed.where("_valid").select(*VIEW_COLUMNS)
     rejects = parsed.where(~F.col("_valid")).select("partition", "offset", "ts", F.col("user_key").alias("key"), "value")
     return views, rejects
@@ -138,8 +147,7 @@ def parse_profiles(records: DataFrame, tag: str = PROFILE_TAG, dedupe: bool = Tr
         (is_delete | F.coalesce(change, F.lit(False))).alias("_valid"),
         "value",
     )
-    if dedupe:
-        parsed = distinct_records(parsed)
+    parsed = _after_parse(parsed, dedupe)
     profiles = parsed.where("_valid").select(*PROFILE_COLUMNS)
     rejects = parsed.where(~F.col("_valid")).select("partition", "offset", "ts", F.col("user_key").alias("key"), "value")
     return profiles, rejects

@@ -97,67 +97,81 @@ VERSIONS_STATE = "versions string, seen string, horizon long"
 ENRICHED_VIEW = "partition int, offset long, user_key string, page string, event_us long, region string"
 
 
+_VERSION_COLUMNS = ["event_us", "offset", "region", "is_delete", "partition"]
+# Views are remembered by one integer per record id: partition in the high bits, offset below.
+_ID_SHIFT = 1 << 44
+
+
 def versioned_lookup(default: str, inclusive: bool, retention_us: int):
     """A state function joining each view to its user's profile version at the view's time.
 
-    State holds the user's profile versions ``(event_us, offset, region, is_delete)`` and the
-    ids of views already emitted.  Versions older than the retention horizon are dropped,
-    except the newest of them, which still answers later views.  A view is emitted once, in
-    the batch it arrives in; later profile changes never revise it.
+    State holds the user's profile versions ``(event_us, offset, region, is_delete,
+    partition)`` sorted by time, and the ids of views already emitted.  Versions older than
+    the retention horizon are dropped, except the newest of them, which still answers later
+    views.  A view is emitted once, in the batch it arrives in; later profile changes never
+    revise it.  Each batch is handled with array operations, one binary search for all views.
     """
+    side = "right" if inclusive else "left"
 
     def lookup(key: tuple, chunks: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
         parts = [c for c in chunks if not c.empty]
         if not parts:
             return
-        batch = pd.concat(parts, ignore_index=True)
+        batch = parts[0] if len(parts) == 1 else pd.concat(parts, ignore_index=True)
         if state.exists:
             versions_json, seen_json, horizon = state.get
-            versions = json.loads(versions_json)
-            seen = {(x[0], x[1]): x[2] for x in json.loads(seen_json)}
+            versions = pd.DataFrame(json.loads(versions_json), columns=_VERSION_COLUMNS)
+            seen = np.array(json.loads(seen_json), dtype="int64").reshape(-1, 2)
         else:
-            versions, seen, horizon = [], {}, None
-        profiles = batch[batch["kind"] == "p"]
-        known = {(v[1], v[4]) for v in versions}
-        for r in profiles.itertuples(index=False):
-            if (int(r.offset), int(r.partition)) not in known:
-                known.add((int(r.offset), int(r.partition)))
-                versions.append([int(r.event_us), int(r.offset), r.region, bool(r.is_delete), int(r.partition)])
-        versions.sort(key=lambda v: (v[0], v[1], v[4]))
-        times = np.array([v[0] for v in versions], dtype="int64")
-
-        views = batch[batch["kind"] == "v"].drop_duplicates(["partition", "offset"])
-        keep = np.array([(int(p), int(o)) not in seen for p, o in zip(views["partition"], views["offset"])], dtype=bool)
-        views = views[keep]
-        regions = []
-        side = "right" if inclusive else "left"
-        for t in views["event_us"].to_numpy(dtype="int64"):
-            i = int(np.searchsorted(times, t, side=side)) - 1
-            if i < 0 or versions[i][3]:
-                regions.append(default)
-            else:
-                regions.append(versions[i][2])
+            versions = pd.DataFrame(columns=_VERSION_COLUMNS)
+            seen = np.empty((0, 2), dtype="int64")
+            horizon = None
+        is_profile = (batch["kind"] == "p").to_numpy()
+        if is_profile.any():
+            new = batch.loc[is_profile, _VERSION_COLUMNS]
+            versions = pd.concat([versions, new], ignore_index=True) if len(versions) else new
+            versions = versions.drop_duplicates(["partition", "offset"]).sort_values(
+                ["event_us", "offset", "partition"], kind="mergesort"
+            )
+        times = versions["event_us"].to_numpy(dtype="int64")
+        regions = versions["region"].to_numpy(dtype=object)
+        deleted = versions["is_delete"].to_numpy(dtype=bool)
+
+        views = batch.loc[~is_profile].drop_duplicates(["partition", "offset"])
+        ids = views["partition"].to_numpy(dtype="int64") * _ID_SHIFT + views["offset"].to_numpy(dtype="int64")
+        fresh_view = ~np.isin(ids, seen[:, 0])
+        views, ids = views[fresh_view], ids[fresh_view]
+        view_times = views["event_us"].to_numpy(dtype="int64")
+        at = np.searchsorted(times, view_times, side=side) - 1
+        found = at >= 0
+        region = np.full(len(views), default, dtype=object)
+        hit = at[found]
+        region[found] = np.where(deleted[hit], default, regions[hit])
 
         latest = int(batch["event_us"].max())
         horizon = latest - retention_us if horizon is None else max(horizon, latest - retention_us)
-        old = [v for v in versions if v[0] < horizon]
-        versions = old[-1:] + [v for v in versions if v[0] >= horizon]
-        fresh = views[views["event_us"] >= horizon]
-        seen = {k: t for k, t in seen.items() if t >= horizon}
-        seen.update(
-            ((int(p), int(o)), int(t)) for p, o, t in zip(fresh["partition"], fresh["offset"], fresh["event_us"])
+        old = times < horizon
+        if old.any():
+            keep = ~old
+            keep[np.flatnonzero(old)[-1]] = True
+            versions = versions[keep]
+        seen = np.concatenate([seen[seen[:, 1] >= horizon], np.stack([ids, view_times], axis=1)[view_times >= horizon]])
+        state.update(
+            (
+                json.dumps(versions[_VERSION_COLUMNS].values.tolist()),
+                json.dumps(seen.tolist()),
+                int(horizon),
+            )
         )
-        kept = sorted([k[0], k[1], t] for k, t in seen.items())
-        state.update((json.dumps(versions), json.dumps(kept), int(horizon)))
-        if not views.empty:
+        if len(views):
             yield pd.DataFrame(
                 {
                     "partition": views["partition"].astype("int32").to_numpy(),
                     "offset": views["offset"].astype("int64").to_numpy(),
                     "user_key": views["user_key"].to_numpy(),
                     "page": views["page"].to_numpy(),
-                    "event_us": views["event_us"].astype("int64").to_numpy(),
-                    "region": regions,
+                    "event_us": view_times,
+                    "region": region,
                 }
             )
 
