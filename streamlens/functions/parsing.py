@@ -51,18 +51,6 @@ def json_integer(doc: Column, name: str) -> Column:
     return F.when(json_type(f) == "BIGINT", F.try_variant_get(f, "$", "long"))
 
 
-def is_string_null_or_absent(doc: Column, name: str) -> Column:
-    """True when the field is absent, JSON null or a JSON string."""
-    t = json_type(json_field(doc, name))
-    return t.isNull() | t.isin("STRING", "VOID")
-
-
-def is_absent_or_equal(doc: Column, name: str, value: str) -> Column:
-    """True when the field is absent or is exactly the JSON string ``value``."""
-    f = json_field(doc, name)
-    return f.isNull() | F.coalesce(json_string(doc, name) == F.lit(value), F.lit(False))
-
-
 def millis_to_timestamp(ms: Column) -> Column:
     """Epoch milliseconds as a timestamp, null when outside the timestamp range."""
     return F.when(F.abs(ms) <= F.lit(MAX_EPOCH_MILLIS), F.timestamp_millis(ms))

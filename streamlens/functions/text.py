@@ -80,11 +80,3 @@ def tokens(text: Column | str, mode: str) -> Column:
         return TOKENIZERS[mode](text)
     except KeyError:
         raise ValueError(f"unknown tokenizer mode {mode!r}; use one of {sorted(TOKENIZERS)}")
-
-
-def without_words(tokens_col: Column, words: list[str]) -> Column:
-    """Drop every token found in ``words``, keeping order and repeats."""
-    if not words:
-        return tokens_col
-    stop = F.array(*[F.lit(w) for w in sorted(set(words))])
-    return F.filter(tokens_col, lambda t: ~F.array_contains(stop, t))

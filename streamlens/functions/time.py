@@ -37,23 +37,8 @@ def duration_micros(d: str | timedelta | int | float) -> int:
     return total
 
 
-def interval_text(d: str | timedelta | int | float) -> str:
-    """The duration as a Spark interval string in microseconds, e.g. ``"5000000 microseconds"``."""
-    return f"{duration_micros(d)} microseconds"
-
-
 def tumbling_start(ts: Column, size: str | timedelta | int | float) -> Column:
     """Start of the epoch-aligned, half-open tumbling window holding ``ts``."""
     us = F.unix_micros(ts)
     size_us = F.lit(duration_micros(size))
     return F.timestamp_micros(us - F.pmod(us, size_us))
-
-
-def shift(ts: Column, d: str | timedelta | int | float) -> Column:
-    """``ts`` moved forward by a duration."""
-    return F.timestamp_micros(F.unix_micros(ts) + F.lit(duration_micros(d)))
-
-
-def floor_to(ts: Column, d: str | timedelta | int | float) -> Column:
-    """``ts`` rounded down to a whole multiple of the duration since the epoch."""
-    return tumbling_start(ts, d)
