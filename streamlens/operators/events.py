@@ -87,6 +87,13 @@ def _view_fields(records: DataFrame, tag: str) -> DataFrame:
     )
 
 
+def _split_once(parsed: DataFrame) -> DataFrame:
+    """Checkpoint parsed records, payloads kept only for rejects, so both outputs read one parse."""
+    checkpoint_root(parsed.sparkSession)
+    slim = parsed.withColumn("value", F.when(~F.col("_valid"), F.col("value")))
+    return slim.checkpoint(eager=True)
+
+
 def _after_parse(parsed: DataFrame, dedupe: bool) -> DataFrame:
     """Keep the validity filter that follows above the payload parse, so it runs once per row.
 
@@ -100,22 +107,29 @@ def _after_parse(parsed: DataFrame, dedupe: bool) -> DataFrame:
     return parsed.withColumn("_valid", F.col("_valid") & (F.spark_partition_id() >= 0))
 
 
-def parse_views(records: DataFrame, tag: str = VIEW_TAG, dedupe: bool = True) -> tuple[DataFrame, DataFrame]:
+def parse_views(
+    records: DataFrame, tag: str = VIEW_TAG, dedupe: bool = True, materialize: bool = False
+) -> tuple[DataFrame, DataFrame]:
     """Typed page views and rejected records from a page-view topic.
 
     A view is valid when its key is set and its value is a JSON object with an integer
     ``timestamp`` (epoch ms), ``_t`` absent or equal to ``tag``, and ``user`` and ``page``
     strings, JSON null or absent.  Returns ``(views, rejects)``; views have one row per
     record, columns ``VIEW_COLUMNS``.  Rejects keep the raw record.  Without ``dedupe``
-    (for streams, which drop copies in their state) every delivered row is returned.
+    (for streams, which drop copies in their state) every delivered row is returned.  With
+    ``materialize`` the parse is checkpointed once so that both outputs can be written.
     """
     parsed = _after_parse(_view_fields(records, tag), dedupe)
+    if materialize:
+        parsed = _split_once(parsed)
     views = parsed.where("_valid").select(*VIEW_COLUMNS)
     rejects = parsed.where(~F.col("_valid")).select("partition", "offset", "ts", F.col("user_key").alias("key"), "value")
     return views, rejects
 
 
-def parse_profiles(records: DataFrame, tag: str = PROFILE_TAG, dedupe: bool = True) -> tuple[DataFrame, DataFrame]:
+def parse_profiles(
+    records: DataFrame, tag: str = PROFILE_TAG, dedupe: bool = True, materialize: bool = False
+) -> tuple[DataFrame, DataFrame]:
     """Typed profile changes and deletions, and rejected records, from a profile changelog.
 
     A null value is a deletion at the record time.  A change is a JSON object with a string
@@ -148,6 +162,8 @@ def parse_profiles(records: DataFrame, tag: str = PROFILE_TAG, dedupe: bool = Tr
         "value",
     )
     parsed = _after_parse(parsed, dedupe)
+    if materialize:
+        parsed = _split_once(parsed)
     profiles = parsed.where("_valid").select(*PROFILE_COLUMNS)
     rejects = parsed.where(~F.col("_valid")).select("partition", "offset", "ts", F.col("user_key").alias("key"), "value")
     return profiles, rejects

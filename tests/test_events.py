@@ -18,7 +18,7 @@ def _profile(offset, user, t, region):
     return (0, offset, at(t), user, value)
 
 
-def _inputs(spark):
+def _inputs(spark, materialize=False):
     views = [
         _view(0, "user1", 10), _view(1, "user1", 11, _t="pv"), _view(2, "user2", 12), _view(3, "user1", 12),
         _view(4, "user1", 14), _view(5, "user1", 16),
@@ -36,15 +36,17 @@ def _inputs(spark):
         (0, 4, at(11), "user2", '{"region": 7, "timestamp": 1}'),  # malformed: never a deletion
         (0, 5, at(11), "user2", '{"region": null, "timestamp": 1}'),
     ]
-    v, v_rejects = ev.parse_views(spark.createDataFrame(views, RECORD_SCHEMA))
-    p, p_rejects = ev.parse_profiles(spark.createDataFrame(profiles, RECORD_SCHEMA))
+    v, v_rejects = ev.parse_views(spark.createDataFrame(views, RECORD_SCHEMA), materialize=materialize)
+    p, p_rejects = ev.parse_profiles(spark.createDataFrame(profiles, RECORD_SCHEMA), materialize=materialize)
     return v, p, v_rejects, p_rejects
 
 
 def test_parsing_rejects_malformed_payloads(spark):
-    v, p, v_rejects, p_rejects = _inputs(spark)
-    assert v.count() == 6 and sorted(r.offset for r in v_rejects.collect()) == [10, 11, 12, 13]
-    assert p.count() == 4 and sorted(r.offset for r in p_rejects.collect()) == [4, 5]
+    for materialize in (False, True):
+        v, p, v_rejects, p_rejects = _inputs(spark, materialize)
+        assert v.count() == 6 and sorted(r.offset for r in v_rejects.collect()) == [10, 11, 12, 13]
+        assert p.count() == 4 and sorted(r.offset for r in p_rejects.collect()) == [4, 5]
+        assert all(r.value is not None for r in v_rejects.collect())
     deletion = p.where("is_delete").first()
     assert deletion.region is None and deletion.event_ts == deletion.ts
 
