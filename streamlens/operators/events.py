@@ -12,6 +12,8 @@ write them to a reject table; a malformed profile change is never mistaken for a
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -199,13 +201,15 @@ def enrich_views(
     inclusive: bool = False,
     bucket: str = "1 hour",
     checkpoint: bool = True,
+    keep: Sequence[str] = (),
 ) -> DataFrame:
     """Each view with the region its user had at the view's event time.
 
     The profile event taken is the user's latest with ``event_ts`` strictly before the
     view's (at or before with ``inclusive``), ties going to the larger offset.  No event, or
     a deletion, gives ``default``.  One row per view:
-    ``(partition, offset, user_key, page, event_ts, region)``.
+    ``(partition, offset, user_key, page, event_ts, region, *keep)``, where ``keep`` names
+    further view columns to carry along.
 
     Views and profile events are merged into one ordered stream per user and the latest
     profile is carried forward.  Each user's stream is cut into ``bucket``-long pieces of
@@ -214,14 +218,16 @@ def enrich_views(
     """
     view_side, profile_side = (1, 0) if inclusive else (0, 1)
     bucket_us = duration_micros(bucket)
+    keep = list(keep)
     v = views.select(
-        "user_key", "event_ts", "partition", "offset", "page",
+        "user_key", "event_ts", "partition", "offset", "page", *keep,
         F.lit(view_side).alias("_side"),
         F.lit(None).cast("struct<region:string,is_delete:boolean>").alias("_profile"),
     )
     p = profiles.select(
         "user_key", "event_ts", "partition", "offset",
         F.lit(None).cast("string").alias("page"),
+        *[F.lit(None).cast(views.schema[c].dataType).alias(c) for c in keep],
         F.lit(profile_side).alias("_side"),
         F.struct("region", "is_delete").alias("_profile"),
     )
@@ -244,7 +250,7 @@ def enrich_views(
         F.col("_latest").isNull() | F.col("_latest.is_delete"), F.lit(default)
     ).otherwise(F.col("_latest.region"))
     return scanned.where(F.col("_side") == F.lit(view_side)).select(
-        "partition", "offset", "user_key", "page", "event_ts", region.alias("region")
+        "partition", "offset", "user_key", "page", "event_ts", region.alias("region"), *keep
     )
 
 

@@ -83,7 +83,7 @@ def test_hopping_counts_updates_and_peaks(spark):
     assert [c for _, c in by_region["UNKNOWN"]] == [1, 1, 2, 2, 2, 2, 3, 2, 2, 1, 1, 1, 1]
     peaks = {r.region: r.peak for r in ev.region_peaks(ev.region_window_counts(enriched)).collect()}
     assert peaks == {"UNKNOWN": 3, "asia": 2, "europe": 1}
-    with_ts = enriched.join(v.select("partition", "offset", "ts"), ["partition", "offset"])
+    with_ts = ev.enrich_views(v, p, keep=["ts"])
     updates = ev.window_count_updates(with_ts, ["ts", "partition", "offset"]).collect()
     assert len(updates) == 42
     finals = {}
