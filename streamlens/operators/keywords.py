@@ -35,7 +35,7 @@ def tokenize(records: DataFrame, mode: str = "nonword", text: str = "value", kee
     Copies of a record are collapsed first; a null line yields no rows.
     """
     keep = list(keep if keep is not None else RECORD_ID)
-    lines = distinct_records(records.select(*{*keep, *RECORD_ID, text}))
+    lines = distinct_records(records.select(*dict.fromkeys([*keep, *RECORD_ID, text])))
     return lines.select(*keep, F.posexplode(tokens(text, mode)).alias("pos", "term")).withColumn(
         "pos", F.col("pos").cast("long")
     )
