@@ -10,7 +10,7 @@ from streamlens.operators import tfidf as tf
 from streamlens.operators.pages import ordered_join
 from streamlens.sources.tables import RECORD_ID, read_table
 
-# Corpus size the original notebook fixes instead of counting pages.
+# A fixed corpus size N, used instead of counting pages, so scores stay comparable across windows.
 FIXED_N = 347
 WINDOW = "30 seconds"
 TOP_PAGES = 400

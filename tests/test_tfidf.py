@@ -26,7 +26,7 @@ def test_scores_with_counted_n(spark):
     assert [(r.rank, r.doc_id) for r in top] == [(1, 3), (2, 1), (3, 2)]
 
 
-def test_fixed_n_matches_the_notebook_constant(spark):
+def test_fixed_corpus_size(spark):
     best = tf.best_terms(tf.tfidf(_docs(spark), n_docs=347), ["doc_id"]).collect()
     assert sorted(round(r.tfidf, 6) for r in best) == [2.540329, 2.540329, 5.080659]
 
