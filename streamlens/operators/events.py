@@ -89,6 +89,34 @@ def _view_fields(records: DataFrame, tag: str) -> DataFrame:
     )
 
 
+def _profile_fields(records: DataFrame, tag: str) -> DataFrame:
+    fields = _with_fields(records.where(F.col("key").isNotNull()), ["region", "timestamp", "_t"])
+    typed = fields.select(
+        "*",
+        _string_of("_f_region").alias("_region"),
+        millis_to_timestamp(_integer_of("_f_timestamp")).alias("_event_ts"),
+    )
+    is_delete = F.col("value").isNull()
+    change = (
+        F.coalesce(F.col("_doc_type").startswith("OBJECT"), F.lit(False))
+        & F.col("_region").isNotNull()
+        & F.col("_event_ts").isNotNull()
+        & _absent_or_equal("_f__t", tag)
+    )
+    parsed = typed.select(
+        "partition",
+        "offset",
+        "ts",
+        F.col("key").alias("user_key"),
+        F.when(~is_delete, F.col("_region")).alias("region"),
+        F.when(is_delete, F.col("ts")).otherwise(F.col("_event_ts")).alias("event_ts"),
+        is_delete.alias("is_delete"),
+        (is_delete | F.coalesce(change, F.lit(False))).alias("_valid"),
+        "value",
+    )
+    return parsed
+
+
 def _split_once(parsed: DataFrame) -> DataFrame:
     """Checkpoint parsed records, payloads kept only for rejects, so both outputs read one parse."""
     checkpoint_root(parsed.sparkSession)
@@ -139,30 +167,7 @@ def parse_profiles(
     Anything else is rejected, never read as a deletion.  Records without a key are dropped.
     Returns ``(profiles, rejects)`` with profile columns ``PROFILE_COLUMNS``.
     """
-    fields = _with_fields(records.where(F.col("key").isNotNull()), ["region", "timestamp", "_t"])
-    typed = fields.select(
-        "*",
-        _string_of("_f_region").alias("_region"),
-        millis_to_timestamp(_integer_of("_f_timestamp")).alias("_event_ts"),
-    )
-    is_delete = F.col("value").isNull()
-    change = (
-        F.coalesce(F.col("_doc_type").startswith("OBJECT"), F.lit(False))
-        & F.col("_region").isNotNull()
-        & F.col("_event_ts").isNotNull()
-        & _absent_or_equal("_f__t", tag)
-    )
-    parsed = typed.select(
-        "partition",
-        "offset",
-        "ts",
-        F.col("key").alias("user_key"),
-        F.when(~is_delete, F.col("_region")).alias("region"),
-        F.when(is_delete, F.col("ts")).otherwise(F.col("_event_ts")).alias("event_ts"),
-        is_delete.alias("is_delete"),
-        (is_delete | F.coalesce(change, F.lit(False))).alias("_valid"),
-        "value",
-    )
+    parsed = _profile_fields(records, tag)
     parsed = _after_parse(parsed, dedupe)
     if materialize:
         parsed = _split_once(parsed)
@@ -171,14 +176,17 @@ def parse_profiles(
     return profiles, rejects
 
 
-def parse_view_stream(records: DataFrame, tag: str = VIEW_TAG) -> tuple[DataFrame, DataFrame]:
-    """``parse_views`` for a stream: every delivered row, copies included."""
-    return parse_views(records, tag, dedupe=False)
+def view_rows(records: DataFrame, tag: str = VIEW_TAG) -> DataFrame:
+    """Every delivered view row, parsed once, with its ``_valid`` flag and raw ``value``.
+
+    For streams that route malformed records themselves instead of filtering them out.
+    """
+    return _view_fields(records, tag)
 
 
-def parse_profile_stream(records: DataFrame, tag: str = PROFILE_TAG) -> tuple[DataFrame, DataFrame]:
-    """``parse_profiles`` for a stream: every delivered row, copies included."""
-    return parse_profiles(records, tag, dedupe=False)
+def profile_rows(records: DataFrame, tag: str = PROFILE_TAG) -> DataFrame:
+    """Every delivered profile row with a key, parsed once, with its ``_valid`` flag and raw ``value``."""
+    return _profile_fields(records, tag)
 
 
 def current_regions(profiles: DataFrame) -> DataFrame:

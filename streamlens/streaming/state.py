@@ -94,7 +94,10 @@ def latest_profile():
 # --- views joined to the profile version at their event time -----------------------------
 
 VERSIONS_STATE = "versions string, seen string, horizon long"
-ENRICHED_VIEW = "partition int, offset long, user_key string, page string, event_us long, region string"
+ENRICHED_VIEW = (
+    "kind string, partition int, offset long, user_key string, page string, event_us long, region string,"
+    " ts_us long, value string"
+)
 
 
 _VERSION_COLUMNS = ["event_us", "offset", "region", "is_delete", "partition"]
@@ -109,7 +112,9 @@ def versioned_lookup(default: str, inclusive: bool, retention_us: int):
     partition)`` sorted by time, and the ids of views already emitted.  Versions older than
     the retention horizon are dropped, except the newest of them, which still answers later
     views.  A view is emitted once, in the batch it arrives in; later profile changes never
-    revise it.  Each batch is handled with array operations, one binary search for all views.
+    revise it.  Malformed views and profile changes arrive flagged and leave as reject rows
+    with their payload, so each topic is read once.  Each batch is handled with array
+    operations, one binary search for all views.
     """
     side = "right" if inclusive else "left"
 
@@ -118,6 +123,25 @@ def versioned_lookup(default: str, inclusive: bool, retention_us: int):
         if not parts:
             return
         batch = parts[0] if len(parts) == 1 else pd.concat(parts, ignore_index=True)
+        valid = batch["valid"].to_numpy(dtype=bool)
+        if not valid.all():
+            bad = batch[~valid]
+            yield pd.DataFrame(
+                {
+                    "kind": np.where(bad["kind"].to_numpy() == "p", "profile_reject", "view_reject"),
+                    "partition": bad["partition"].astype("int32").to_numpy(),
+                    "offset": bad["offset"].astype("int64").to_numpy(),
+                    "user_key": bad["user_key"].to_numpy(),
+                    "page": None,
+                    "event_us": None,
+                    "region": None,
+                    "ts_us": bad["ts_us"].astype("int64").to_numpy(),
+                    "value": bad["value"].to_numpy(),
+                }
+            )
+            batch = batch[valid]
+            if batch.empty:
+                return
         if state.exists:
             versions_json, seen_json, horizon = state.get
             versions = pd.DataFrame(json.loads(versions_json), columns=_VERSION_COLUMNS)
@@ -166,12 +190,15 @@ def versioned_lookup(default: str, inclusive: bool, retention_us: int):
         if len(views):
             yield pd.DataFrame(
                 {
+                    "kind": "view",
                     "partition": views["partition"].astype("int32").to_numpy(),
                     "offset": views["offset"].astype("int64").to_numpy(),
                     "user_key": views["user_key"].to_numpy(),
                     "page": views["page"].to_numpy(),
                     "event_us": view_times,
                     "region": region,
+                    "ts_us": views["ts_us"].astype("int64").to_numpy(),
+                    "value": None,
                 }
             )
 
