@@ -25,7 +25,7 @@ TOXIC_FROM = 0.7
 #: A learned insult is in so many toxic documents, and this share of them, and so many times likelier there than elsewhere.
 LEAST_DOCUMENTS, LEAST_SHARE, LEAST_ODDS, LARGEST_LEXICON = 3, 0.03, 8.0, 300
 REMEMBERED_WORDS = 500_000
-NEAR = 4
+NEAR, STEM = 4, 5
 
 #: Common insults in English, German, French and Spanish.
 INSULTS = """
@@ -50,6 +50,11 @@ def plain(word: str) -> str:
     return word if word.isalpha() else "".join(LETTERS.findall(word.translate(STAND_INS)))
 
 
+def stem(name: str) -> str:
+    """What inflected forms of a word share: its first letters, marked with a star."""
+    return name[:STEM] + "*"
+
+
 class WordKinds(dict):
     """Bit set of what a word is, worked out when first asked for."""
 
@@ -62,7 +67,7 @@ class WordKinds(dict):
             self.clear()
         inner = word.strip(".,;:!?\"'()[]-*")
         name = plain(word)
-        kind = INSULT * (name in self.insults) | LEARNED * (name in self.learned) | ADDRESSED * (name in self.second_person)
+        kind = INSULT * (name in self.insults) | LEARNED * (name in self.learned or stem(name) in self.learned) | ADDRESSED * (name in self.second_person)
         kind |= CAPITALS * (len(inner) > 1 and inner.isupper()) | MARKED * (word.endswith(("!", "?")))
         kind |= DISGUISED * (bool(inner) and not inner.isalpha() and any(map(str.isalpha, inner)))
         self[word] = kind
@@ -102,7 +107,7 @@ class ToxicityModel:
 
 
 def learn_lexicon(texts: DataFrame) -> frozenset[str]:
-    """Words that are much likelier in toxic documents of ``texts`` (``doc_id, label, text``).
+    """Words and stems that are much likelier in toxic documents of ``texts`` (``doc_id, label, text``).
 
     Copies would pass off a document's ordinary words as insults, so of the documents that
     share their least word pair only one counts.
@@ -110,7 +115,8 @@ def learn_lexicon(texts: DataFrame) -> frozenset[str]:
 
     def words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, "text"):
-            found = [list({w for w in map(plain, set((text or "").split())) if len(w) > 2}) for text in batch.column("text").to_pylist()]
+            names = [{w for w in map(plain, set((text or "").split())) if len(w) > 2} for text in batch.column("text").to_pylist()]
+            found = [[*own, *{stem(w) for w in own if len(w) >= STEM}] for own in names]
             yield pa.RecordBatch.from_arrays([batch.column("label"), pa.array(found, pa.list_(pa.string()))], ["label", "words"])
 
     pair = "array_min(transform(sequence(0, size(w) - 2), i -> xxhash64(w[i], w[i + 1])))"
