@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .linear import fit_sigmoid, sigmoid
-from .storage import fold, labelled_sample, read_table, text_slices, with_texts
+from .storage import fold, labelled_sample, map_texts, read_table, text_slices, with_texts
 
 #: Labelled documents to learn from at most, and lines of them; a quarter of the documents calibrates.
 TRAINING_ROWS, TRAINING_LINES = 4000, 400_000
@@ -165,7 +165,9 @@ def train(documents: DataFrame, sample: DataFrame) -> LineField:
 
     learn, check = [r for r in rows if not r.calibrates], [r for r in rows if r.calibrates]
     if {r.label for r in learn} != {0, 1} or not check:
-        return LineField(np.zeros(3 * OWN_FEATURES), np.zeros((2, 2)), 0.0, 0.0)  # nothing to tell apart: 0.5 for all
+        # Nothing to tell apart: every document is as good as the labelled ones, or good if there are none.
+        good = (sum(r.label for r in rows) + 1) / (len(rows) + 1)
+        return LineField(np.zeros(3 * OWN_FEATURES), np.zeros((2, 2)), 0.0, float(np.log(good / (1 - good + 1e-9))))
     features, length, text_of, label = flat(learn)
     wide, lines = with_neighbours(features, text_of), label[text_of]
     field = _fit(wide, text_of, lines)
@@ -179,22 +181,27 @@ def train(documents: DataFrame, sample: DataFrame) -> LineField:
     return field
 
 
-def score(documents: DataFrame, field: LineField) -> DataFrame:
-    """``doc_id, score``: probability that a document is good; 0 for a text without a word."""
+def score(documents: DataFrame, field: LineField, carry: bool = False) -> DataFrame:
+    """``doc_id, score``: probability that a document is good; 0 for a text without a word.
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches, "text", 1 << 20):
-            features, length, text_of = line_features(batch.column("text").to_pylist())
-            share = good_share(field, features, length, text_of, batch.num_rows)
-            probability = np.where(np.bincount(text_of, minlength=batch.num_rows) > 0, sigmoid(field.slope * share + field.shift), 0.0)
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(probability)], ["doc_id", "score"])
+    ``carry`` adds the input row as ``document``.
+    """
+
+    def of_texts(texts: list[str | None]) -> list[pa.Array]:
+        features, length, text_of = line_features(texts)
+        share = good_share(field, features, length, text_of, len(texts))
+        worded = np.bincount(text_of, minlength=len(texts)) > 0
+        return [pa.array(np.where(worded, sigmoid(field.slope * share + field.shift), 0.0))]
 
-    return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, "doc_id long, score double")
+    return map_texts(documents, lambda: of_texts, "score double", carry, 1 << 20)
 
 
-def line_quality_scores(documents: DataFrame, labels: DataFrame, learn_from: Column | None = None) -> DataFrame:
-    """Train on ``labels`` (``doc_id, quality``, limited by ``learn_from``) and score every document."""
-    return score(documents, train(documents, labelled_sample(labels, "quality", TRAINING_ROWS, learn_from)))
+def line_quality_scores(documents: DataFrame, labels: DataFrame, learn_from: Column | None = None, examples: DataFrame | None = None, carry: bool = False) -> DataFrame:
+    """Train on ``labels`` (``doc_id, quality``, limited by ``learn_from``) and score every document.
+
+    ``examples`` holds the labelled texts where ``documents`` no longer has them all.
+    """
+    return score(documents, train(examples or documents, labelled_sample(labels, "quality", TRAINING_ROWS, learn_from)), carry)
 
 
 def scored_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .linear import SparseRows, fit_logistic, fit_sigmoid, sigmoid
-from .storage import fold, labelled_sample, read_table, text_slices, with_texts
+from .storage import fold, labelled_sample, map_texts, read_table, text_slices, with_texts
 
 #: Labelled documents to train on at most; a quarter of them calibrates.
 TRAINING_ROWS = 3000
@@ -30,6 +30,7 @@ WIDTH = 1 << 15
 LEAST_PROBABILITY, LEAST_WORDS, MOST_REPEATED_PERCENT = 0.5, 50, 50
 
 SYMBOLS = b"#*$%&|<>"
+WHITE = re.compile(r"[\x20\x09-\x0D]")
 NOT_SYMBOLS = bytes(sorted(set(range(256)) - set(SYMBOLS)))
 REMEMBERED_WORDS = 500_000
 
@@ -117,49 +118,42 @@ def duplicate_lines(text: str) -> int:
     return sum(n - 1 for line, n in lines.items() if n > 1 and line.strip(" \t\n\r\x0b\x0c"))
 
 
-def assess(documents: DataFrame, model: QualityModel) -> DataFrame:
+def assess(documents: DataFrame, model: QualityModel, carry: bool = False) -> DataFrame:
     """Counts, rule results, probability and verdict for each row of ``documents``.
 
     Words are runs of anything but ASCII white space.  Null and empty texts have no words,
-    so they fail the rule on length.
+    so they fail the rule on length.  ``carry`` adds the input row as ``document``.
     """
-    schema = (
-        "doc_id long, n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, "
-        "base_failed boolean, kept boolean, probability double"
-    )
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def make():
         weigh = WordWeights(model)
-        for batch in text_slices(batches, "text"):
-            rows = []
-            for text in batch.column("text").to_pylist():
-                text = text or ""
-                data = text.encode()
-                words = data.split()
-                n = len(words)
-                repeated = repeated_words(words)
-                failed = n < LEAST_WORDS or 100 * repeated > MOST_REPEATED_PERCENT * n
-                score = sum(map(weigh.__getitem__, words)) / max(n, 1) + model.intercept
-                probability = float(sigmoid(np.float64(model.slope * score + model.shift)))
-                rows.append((
-                    n, len(text) - len(WHITE.findall(text)), len(data.translate(None, NOT_SYMBOLS)), duplicate_lines(text),
-                    repeated, failed, not failed and probability >= LEAST_PROBABILITY, probability,
-                ))
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *map(pa.array, zip(*rows))], schema_names(schema))
-
-    return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, schema)
 
+        def judge(text: str | None) -> tuple:
+            text = text or ""
+            data = text.encode()
+            words = data.split()
+            n = len(words)
+            repeated = repeated_words(words)
+            failed = n < LEAST_WORDS or 100 * repeated > MOST_REPEATED_PERCENT * n
+            score = sum(map(weigh.__getitem__, words)) / max(n, 1) + model.intercept
+            probability = float(sigmoid(np.float64(model.slope * score + model.shift)))
+            return (
+                n, len(text) - len(WHITE.findall(text)), len(data.translate(None, NOT_SYMBOLS)), duplicate_lines(text),
+                repeated, failed, not failed and probability >= LEAST_PROBABILITY, probability,
+            )
 
-WHITE = re.compile(r"[\x20\x09-\x0D]")
+        return lambda texts: list(map(pa.array, zip(*map(judge, texts))))
 
+    counts = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long"
+    return map_texts(documents, make, f"{counts}, base_failed boolean, kept boolean, probability double", carry)
 
-def schema_names(schema: str) -> list[str]:
-    return [column.split()[0] for column in schema.split(",")]
 
+def quality_verdicts(documents: DataFrame, labels: DataFrame, examples: DataFrame | None = None, carry: bool = False) -> DataFrame:
+    """Train on ``labels`` (``doc_id, quality``) and assess every document.
 
-def quality_verdicts(documents: DataFrame, labels: DataFrame) -> DataFrame:
-    """Train on ``labels`` (``doc_id, quality``) and assess every document."""
-    return assess(documents, train(documents, labelled_sample(labels, "quality", TRAINING_ROWS)))
+    ``examples`` holds the labelled texts where ``documents`` no longer has them all.
+    """
+    return assess(documents, train(examples or documents, labelled_sample(labels, "quality", TRAINING_ROWS)), carry)
 
 
 def assessed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

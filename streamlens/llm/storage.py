@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import gc
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ..sources.tables import table_path, work_dir
 
@@ -85,3 +86,24 @@ def text_slices(batches: Iterator[pa.RecordBatch], column: str, max_bytes: int =
         edges = np.concatenate(([0], np.flatnonzero(np.diff(block)) + 1, [batch.num_rows]))
         for start, end in zip(edges[:-1], edges[1:]):
             yield batch.slice(start, end - start)
+
+
+def map_texts(documents: DataFrame, make: Callable[[], Callable[[list], list]], columns: str, carry: bool = False, max_bytes: int = 4 << 20) -> DataFrame:
+    """``doc_id`` and what a function of the texts returns, a row for each document.
+
+    Every task calls ``make`` once; its function takes a list of texts and returns an array for
+    each of ``columns``.  ``carry`` adds the whole input row as the column ``document``.
+    """
+    schema = T.StructType([T.StructField("doc_id", T.LongType()), *T.StructType.fromDDL(columns)])
+    rows = documents.select(F.col("doc_id").cast("long"), "text", F.struct(*documents.columns).alias("document"))
+    if carry:
+        schema = schema.add("document", rows.schema["document"].dataType)
+    kept = ["doc_id", *["document"] * carry]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        of_texts = make()
+        for batch in text_slices(batches, "text", max_bytes):
+            first, *rest = map(batch.column, kept)
+            yield pa.RecordBatch.from_arrays([first, *of_texts(batch.column("text").to_pylist()), *rest], schema.names)
+
+    return rows.select("text", *kept).mapInArrow(run, schema)

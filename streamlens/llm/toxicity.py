@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .storage import fold, labelled_sample, read_table, text_slices, with_texts
+from .storage import fold, labelled_sample, map_texts, read_table, text_slices, with_texts
 from .trees import BoostedTrees, fit_isotonic
 
 #: Labelled documents to learn from at most: a third each for lexicon, trees and calibration.
@@ -168,13 +168,11 @@ def train(documents: DataFrame, sample: DataFrame) -> ToxicityModel:
 def score(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     """``doc_id, score``: probability that a document is toxic; null and empty texts count as texts without words."""
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def make():
         kinds = WordKinds(model.learned)
-        for batch in text_slices(batches, "text"):
-            rows = np.array([text_features(text, kinds) for text in batch.column("text").to_pylist()])
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(model.probability(rows))], ["doc_id", "score"])
+        return lambda texts: [pa.array(model.probability(np.array([text_features(text, kinds) for text in texts])))]
 
-    return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, "doc_id long, score double")
+    return map_texts(documents, make, "score double")
 
 
 def toxicity_scores(documents: DataFrame, labels: DataFrame, learn_from: Column | None = None) -> DataFrame:
