@@ -130,6 +130,7 @@ def near_duplicate_groups(spark: SparkSession, documents: DataFrame, words: int
     links = folder.save(paired.groupBy("family", "i", "j").applyInPandas(_links_in_blocks(percent), "a long, b long"), "links")
     reached = connected_components(links, folder, "components").select(F.col("node").alias("class_id"), "component")
 
+    folder.free_shuffles()
     of_class = classes.join(reached, "class_id", "left").select("set_key", F.coalesce("component", "class_id").alias("component"))
     component = F.coalesce(F.when(F.col("doc_id").isNotNull(), F.col("component")), F.col("doc_id"))
     return signed.drop("bands").join(of_class, "set_key", "left").select(

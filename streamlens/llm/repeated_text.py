@@ -27,6 +27,8 @@ from .storage import RunFolder, read_table, text_slices
 LENGTH, DIGIT = 50, 24
 #: Text per group of the first radix digit.
 PART_BYTES = 32 << 20
+#: Text that a task works on at a time, or one longer text; it takes some 80 times as much memory.
+SLICE_BYTES = 2 << 20
 GROUPS = "part int, docs binary, counts binary, digits binary, keys binary, doc_id long, settled binary"
 FINDINGS = "doc_id long, repeated binary, unsettled binary"
 
@@ -190,13 +192,13 @@ def remove_repeats(spark: SparkSession, documents: DataFrame, whole_characters:
     parts = int((texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // PART_BYTES) + 1
 
     def first_pass(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches, "text", 8 << 20):
+        for batch in text_slices(batches, "text", SLICE_BYTES):
             runs, _ = find_runs(_texts(batch))
             docs = batch.column("doc_id").to_numpy()[runs.text]
             yield _batch(list(_ask(docs, runs.digit, runs.key, parts)))
 
     def second_pass(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches, "text", 8 << 20):
+        for batch in text_slices(batches, "text", SLICE_BYTES):
             runs, _ = find_runs(_texts(batch))
             chosen = _of_own(runs, [_keys(v) for v in batch.column("unsettled").to_pylist()])
             at = _marked(runs, chosen)
@@ -209,7 +211,7 @@ def remove_repeats(spark: SparkSession, documents: DataFrame, whole_characters:
     by_window = folder.save(_answers(texts.join(unsettled, "doc_id").mapInArrow(second_pass, GROUPS)), "windows")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches, "text", 8 << 20):
+        for batch in text_slices(batches, "text", SLICE_BYTES):
             data = _texts(batch)
             repeated, unsettled, windows = ([_keys(v) for v in batch.column(c).to_pylist()] for c in ("repeated", "unsettled", "windows"))
             touched = [i for i in range(len(data)) if len(repeated[i]) or len(windows[i])]
@@ -238,6 +240,7 @@ def remove_repeats(spark: SparkSession, documents: DataFrame, whole_characters:
                 ["row", "n_bytes", "n_removed", "n_spans", "kept"],
             )
 
+    folder.free_shuffles()
     found = by_run.join(by_window.select("doc_id", F.col("repeated").alias("windows")), "doc_id", "left")
     rows = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.struct(*documents.drop("text").columns).alias("row"))
     result = T.StructType([T.StructField("row", rows.schema["row"].dataType)])

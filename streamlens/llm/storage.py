@@ -35,15 +35,19 @@ class RunFolder:
         self._fs.deleteOnExit(self._path_of(self.path))
 
     def save(self, df: DataFrame, name: str) -> DataFrame:
-        """Write ``df`` once and return it as read back.
+        """Write ``df`` once and return it as read back."""
+        self.free_shuffles()
+        df.write.parquet(f"{self.path}/{name}")
+        return self.spark.read.schema(df.schema).parquet(f"{self.path}/{name}")
+
+    def free_shuffles(self) -> None:
+        """Let Spark remove the shuffle files of finished steps.
 
-        Spark removes the shuffle files of a finished step when the JVM collects the objects
-        that refer to them; asking for that here keeps the disk to about one step's worth.
+        It does so when the JVM collects the objects that refer to them.  Asking for that
+        between steps keeps the disk to about one step's worth.
         """
-        df.write.parquet(f"{self.path}/{name}")
         gc.collect()
         self.spark._jvm.System.gc()
-        return self.spark.read.schema(df.schema).parquet(f"{self.path}/{name}")
 
     def drop(self, name: str) -> None:
         self._fs.delete(self._path_of(f"{self.path}/{name}"), True)
