@@ -29,8 +29,10 @@ LENGTH, DIGIT = 50, 24
 PART_BYTES = 32 << 20
 #: Text that a task works on at a time, or one longer text; it takes some 80 times as much memory.
 SLICE_BYTES = 2 << 20
-GROUPS = "part int, docs binary, counts binary, digits binary, keys binary, doc_id long, settled binary"
-FINDINGS = "doc_id long, repeated binary, unsettled binary"
+#: Items (document, first digit, key) packed by group; what is found out about them, by group of documents.
+GROUPS = "part int, docs binary, counts binary, digits binary, keys binary"
+FINDINGS = "part int, docs binary, counts binary, keys binary, settled boolean"
+FOUND = [column.split()[0] for column in FINDINGS.split(", ")]
 
 
 def _words(data: np.ndarray) -> np.ndarray:
@@ -88,74 +90,90 @@ def find_runs(texts: list[bytes]) -> tuple[Runs, np.ndarray]:
     return Runs(words, text[first], first, last, value[place[first]], key), starts
 
 
+def _bundles(group: np.ndarray, docs: np.ndarray, keys: np.ndarray, digits: np.ndarray | None = None) -> Iterator[tuple]:
+    """One row for each group number, with its items packed in the order of their documents."""
+    order = np.lexsort((docs, group))
+    edges = np.flatnonzero(np.append(True, np.diff(group[order]) != 0)) if len(order) else []
+    for start, end in zip(edges, [*edges[1:], len(order)]):
+        own = order[start:end]
+        names, counts = np.unique(docs[own], return_counts=True)
+        yield (
+            int(group[own[0]]), names.astype("<i8").tobytes(), counts.astype("<u4").tobytes(),
+            None if digits is None else digits[own].astype("<u4").tobytes(), keys[own].tobytes(),
+        )
+
+
 def _ask(docs: np.ndarray, digits: np.ndarray, keys: np.ndarray, parts: int) -> Iterator[tuple]:
     """Rows of ``GROUPS``: the least document of each key for the digit's group, and what is settled already.
 
     A key that several of these documents have is repeated in all but the least one, so only
     that one goes on.  A passage in very many documents is thus thinned out before any shuffle.
+    What is settled goes to negative group numbers.
     """
     order = np.lexsort((docs, keys))
     docs, digits, keys = docs[order], digits[order], keys[order]
     new = np.append(True, keys[1:] != keys[:-1])
-    owner = docs[new][np.cumsum(new) - 1]
-    later = docs > owner
-    by_doc = np.argsort(docs[later], kind="stable")
-    for doc, own in _by_value(docs[later][by_doc], keys[later][by_doc]):
-        yield -1 - doc % parts, None, None, None, None, doc, own.tobytes()
-    docs, digits, keys = docs[new], digits[new], keys[new]
-    part = (digits >> np.uint64(32)) % np.uint64(parts)
-    order = np.lexsort((docs, part))
-    for number, own in _by_value(part[order], order):
-        names, counts = np.unique(docs[own], return_counts=True)
-        yield int(number), names.tobytes(), counts.astype("<u4").tobytes(), digits[own].astype("<u4").tobytes(), keys[own].tobytes(), None, None
+    later = docs > docs[new][np.cumsum(new) - 1]
+    yield from _bundles(-1 - docs[later] % parts, docs[later], keys[later])
+    yield from _bundles((digits[new] >> np.uint64(32)).astype(np.int64) % parts, docs[new], keys[new], digits[new])
 
 
-def _by_value(values: np.ndarray, rows: np.ndarray) -> Iterator[tuple]:
-    """Each value of a sorted array with its part of ``rows``."""
-    edges = np.flatnonzero(np.append(True, values[1:] != values[:-1])) if len(values) else []
-    for start, end in zip(edges, [*edges[1:], len(values)]):
-        yield values[start].item(), rows[start:end]
+def _items(frame: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """The documents and keys of packed rows."""
+    return np.repeat(_joined(frame.docs, "<i8"), _joined(frame.counts, "<u4")), _joined(frame["keys"], "<u8")
 
 
-def _settle(frame: pd.DataFrame) -> pd.DataFrame:
-    """For one group of first digits: the keys that each document repeats, and those left unsettled.
+def _joined(column: pd.Series, kind: str) -> np.ndarray:
+    return np.frombuffer(b"".join(column), kind)
 
-    A key is unsettled when another document has the same digit with a different key.
-    """
-    join = lambda column, kind: np.concatenate([np.frombuffer(x, kind) for x in frame[column]])
-    docs, digits, keys = np.repeat(join("docs", "<i8"), join("counts", "<u4")), join("digits", "<u4"), join("keys", "<u8")
-    order = np.lexsort((docs, keys))
-    docs, digits, keys = docs[order], digits[order], keys[order]
-    new = np.append(True, keys[1:] != keys[:-1])
-    later = docs > docs[new][np.cumsum(new) - 1]
-    repeated = pd.DataFrame({"doc_id": docs[later], "key": keys[later]})
-    docs, digits, keys = docs[new], digits[new], keys[new]
-    order = np.argsort(digits, kind="stable")
-    docs, digits, keys = docs[order], digits[order], keys[order]
-    start = np.flatnonzero(np.append(True, digits[1:] != digits[:-1]))
-    many = np.minimum.reduceat(docs, start) < np.maximum.reduceat(docs, start)
-    shared = np.repeat(many, np.diff(np.append(start, len(docs))))
-    out = []
-    for column, doc, key in (("repeated", repeated.doc_id.to_numpy(), repeated.key.to_numpy()), ("unsettled", docs[shared], keys[shared])):
-        order = np.argsort(doc, kind="stable")
-        out += [{"doc_id": d, "repeated": None, "unsettled": None} | {column: own.tobytes()} for d, own in _by_value(doc[order], key[order])]
-    return pd.DataFrame(out, columns=["doc_id", "repeated", "unsettled"])
+
+def _settle(parts: int):
+    def settle(frame: pd.DataFrame) -> pd.DataFrame:
+        """For one group of first digits: the keys that each document repeats, and those left unsettled.
+
+        A key is unsettled when another document has the same digit with a different key.
+        """
+        if frame.part.iloc[0] < 0:
+            return frame.assign(part=-1 - frame.part, settled=True)[FOUND]
+        (docs, keys), digits = _items(frame), _joined(frame.digits, "<u4")
+        order = np.lexsort((docs, keys))
+        docs, digits, keys = docs[order], digits[order], keys[order]
+        new = np.append(True, keys[1:] != keys[:-1])
+        later = docs > docs[new][np.cumsum(new) - 1]
+        rows = [(*row, True) for row in _bundles(docs[later] % parts, docs[later], keys[later])]
+        docs, digits, keys = docs[new], digits[new], keys[new]
+        order = np.argsort(digits, kind="stable")
+        docs, digits, keys = docs[order], digits[order], keys[order]
+        start = np.flatnonzero(np.append(True, digits[1:] != digits[:-1]))
+        many = np.minimum.reduceat(docs, start) < np.maximum.reduceat(docs, start)
+        shared = np.repeat(many, np.diff(np.append(start, len(docs))))
+        rows += [(*row, False) for row in _bundles(docs[shared] % parts, docs[shared], keys[shared])]
+        return pd.DataFrame(rows, columns=["part", "docs", "counts", "digits", "keys", "settled"])[FOUND]
+
+    return settle
 
 
-def _answers(asked: DataFrame) -> DataFrame:
+def _by_document(frame: pd.DataFrame) -> pd.DataFrame:
     """One row per document with all its repeated and unsettled keys."""
-    found = asked.groupBy("part").applyInPandas(lambda frame: _settle(frame) if frame.part.iloc[0] >= 0 else _known(frame), FINDINGS)
-    return found.groupBy("doc_id").agg(F.collect_list("repeated").alias("repeated"), F.collect_list("unsettled").alias("unsettled"))
+    columns = {}
+    for name, chosen in (("repeated", frame[frame.settled]), ("unsettled", frame[~frame.settled])):
+        docs, keys = _items(chosen)
+        order = np.argsort(docs, kind="stable")
+        names, first = np.unique(docs[order], return_index=True)
+        keys = keys[order]
+        columns[name] = pd.Series([keys[a:b].tobytes() for a, b in zip(first, [*first[1:], len(keys)])], names, dtype=object)
+    out = pd.DataFrame(columns)
+    return out.where(out.notna(), None).rename_axis("doc_id").reset_index()
 
 
-def _known(frame: pd.DataFrame) -> pd.DataFrame:
-    """What was settled before the shuffle passes through; such rows have negative part numbers."""
-    return pd.DataFrame({"doc_id": frame.doc_id.astype("int64"), "repeated": frame.settled, "unsettled": None})
+def _answers(asked: DataFrame, parts: int) -> DataFrame:
+    found = asked.groupBy("part").applyInPandas(_settle(parts), FINDINGS)
+    return found.groupBy("part").applyInPandas(_by_document, "doc_id long, repeated binary, unsettled binary")
 
 
 def _batch(rows: list[tuple]) -> pa.RecordBatch:
-    kinds = [pa.int32(), *[pa.binary()] * 4, pa.int64(), pa.binary()]
-    columns = zip(*rows) if rows else [[]] * 7
+    kinds = [pa.int32(), *[pa.binary()] * 4]
+    columns = zip(*rows) if rows else [[]] * 5
     return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], [f.split()[0] for f in GROUPS.split(", ")])
 
 
@@ -163,8 +181,8 @@ def _texts(batch: pa.RecordBatch) -> list[bytes]:
     return [(text or "").encode() for text in batch.column("text").to_pylist()]
 
 
-def _keys(parts: list[bytes] | None) -> np.ndarray:
-    return np.frombuffer(b"".join(parts or []), "<u8")
+def _keys(value: bytes | None) -> np.ndarray:
+    return np.frombuffer(value or b"", "<u8")
 
 
 def _marked(runs: Runs, chosen: np.ndarray) -> np.ndarray:
@@ -206,9 +224,9 @@ def remove_repeats(spark: SparkSession, documents: DataFrame, whole_characters:
             keys = window_keys(runs.words, at)
             yield _batch(list(_ask(batch.column("doc_id").to_numpy()[text], keys, keys, parts)))
 
-    by_run = folder.save(_answers(texts.mapInArrow(first_pass, GROUPS)), "runs")
-    unsettled = by_run.where("size(unsettled) > 0").select("doc_id", "unsettled")
-    by_window = folder.save(_answers(texts.join(unsettled, "doc_id").mapInArrow(second_pass, GROUPS)), "windows")
+    by_run = folder.save(_answers(texts.mapInArrow(first_pass, GROUPS), parts), "runs")
+    unsettled = by_run.where("unsettled is not null").select("doc_id", "unsettled")
+    by_window = folder.save(_answers(texts.join(unsettled, "doc_id").mapInArrow(second_pass, GROUPS), parts), "windows")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, "text", SLICE_BYTES):

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import gc
+import time
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -44,10 +45,13 @@ class RunFolder:
         """Let Spark remove the shuffle files of finished steps.
 
         It does so when the JVM collects the objects that refer to them.  Asking for that
-        between steps keeps the disk to about one step's worth.
+        between steps keeps the disk to about one step's worth.  The first collection frees
+        the plans, the second what they held.
         """
-        gc.collect()
-        self.spark._jvm.System.gc()
+        for _ in range(2):
+            gc.collect()
+            self.spark._jvm.System.gc()
+            time.sleep(0.2)
 
     def drop(self, name: str) -> None:
         self._fs.delete(self._path_of(f"{self.path}/{name}"), True)
