@@ -58,7 +58,7 @@ def footer_page(line: Column, marker: str = MARKER) -> Column:
     """``n + 1`` for a marker line whose last all-ASCII-digit token is ``n``, else null."""
     numbers = F.filter(F.regexp_extract_all(line, F.lit(NON_WHITESPACE), 0), lambda t: t.rlike(r"^[0-9]+$"))
     last = F.element_at(numbers, -1).try_cast("long")
-    return F.when(line.contains(marker) & (F.size(numbers) > 0), last + 1)
+    return F.when(line.contains(marker) & (F.size(numbers) > 0), F.try_add(last, F.lit(1)))
 
 
 def assign_pages(book: DataFrame, marker: str = MARKER, first_page: int = FIRST_PAGE, block_lines: int = BLOCK_LINES) -> DataFrame:
@@ -133,8 +133,7 @@ def clean_words(text: Column, stop_words: list[str]) -> Column:
     words = word_tokens(text, lower=True)
     if not stop_words:
         return words
-    stop = F.array(*[F.lit(w) for w in stop_words])
-    return F.filter(words, lambda t: ~F.array_contains(stop, t))
+    return F.filter(words, lambda t: ~t.isin(stop_words))
 
 
 def clean_text(text: Column, stop_words: list[str]) -> Column:

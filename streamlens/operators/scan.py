@@ -16,6 +16,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from streamlens.sources.runs import RunFolder
+
 _HOW = ("last", "max", "sum")
 
 
@@ -88,13 +90,15 @@ def global_row_number(df: DataFrame, order: Sequence[str | Column], out: str = "
     local numbers into global ones.  The order must be total so that ties cannot reorder.
     """
     order = [F.col(c) if isinstance(c, str) else c for c in order]
-    n_parts = df.sparkSession.conf.get("spark.sql.shuffle.partitions")
+    spark = df.sparkSession
     ordered = (
-        df.repartitionByRange(int(n_parts), *order)
+        df.repartitionByRange(int(spark.conf.get("spark.sql.shuffle.partitions")), *order)
         .sortWithinPartitions(*order)
         .withColumn("_mid", F.monotonically_increasing_id())
         .withColumn("_pid", F.shiftright("_mid", 33))
     )
+    # Range boundaries come from a sample, so a second evaluation may cut elsewhere: write once.
+    ordered = RunFolder(spark, "row-numbers").save(ordered, "ordered")
     counts = ordered.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     starts = counts.select(
         "_pid",

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from streamlens.operators import pages as pg
 from streamlens.operators import tfidf as tf
-from streamlens.operators.joins import bounded_values
 from streamlens.operators.scan import global_row_number
 from streamlens.sources.sinks import read_records, write_records
 from streamlens.sources.tables import read_table, work_dir
@@ -20,7 +19,8 @@ def _book(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def stop_word_list(spark: SparkSession, tables_dir: str) -> list[str]:
     """The stop words, a small fixed list."""
-    return bounded_values(read_table(spark, tables_dir, "stop_words"), "word")
+    words = read_table(spark, tables_dir, "stop_words", spread_narrow=False).select("word").distinct()
+    return sorted(r.word for r in words.collect() if r.word is not None)
 
 
 def read_book_text(spark: SparkSession, tables_dir: str) -> DataFrame:

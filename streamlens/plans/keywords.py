@@ -37,7 +37,8 @@ def label_keyword_exact(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def filter_keyword(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Only the nonword tokens that contain the keyword, with their position in the line."""
-    return kw.filter_keyword(kw.tokenize(_lines(spark, tables_dir), "nonword"), KEYWORD)
+    with_keyword = read_table(spark, tables_dir, "line_records").where(F.lower("value").contains(KEYWORD))
+    return kw.filter_keyword(kw.tokenize(with_keyword, "nonword"), KEYWORD)
 
 
 def count_keyword_per_line(spark: SparkSession, tables_dir: str) -> DataFrame:

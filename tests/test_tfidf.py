@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from streamlens.operators import tfidf as tf
 from streamlens.operators.scan import global_row_number
 
-CORPUS = [(1, "i love dogs"), (2, "i hate dogs and knitting"), (3, "knitting is my hobby and my passion")]
+# A repeated term, a tie (sea, sand), and a term in every document (sky).
+CORPUS = [(1, "red red blue sky"), (2, "blue sky sea sand"), (3, "sky sun sun sun")]
 
 
 def _docs(spark, rows=CORPUS):
@@ -18,17 +19,20 @@ def _docs(spark, rows=CORPUS):
 
 def test_scores_with_counted_n(spark):
     scores = {(r.doc_id, r.term): round(r.tfidf, 6) for r in tf.tfidf(_docs(spark)).collect()}
-    assert len(scores) == 14
-    assert scores[(1, "love")] == 0.477121 and scores[(1, "i")] == 0.176091 and scores[(3, "my")] == 0.954243
+    assert scores == {  # log10(3 / 1) = 0.477121, log10(3 / 2) = 0.176091, log10(3 / 3) = 0
+        (1, "red"): 0.954243, (1, "blue"): 0.176091, (1, "sky"): 0.0,
+        (2, "blue"): 0.176091, (2, "sky"): 0.0, (2, "sea"): 0.477121, (2, "sand"): 0.477121,
+        (3, "sky"): 0.0, (3, "sun"): 1.431364,
+    }
     best = {r.doc_id: r.term for r in tf.best_terms(tf.tfidf(_docs(spark)), ["doc_id"]).collect()}
-    assert best == {1: "love", 2: "hate", 3: "my"}
+    assert best == {1: "red", 2: "sea", 3: "sun"}
     top = tf.top_documents(tf.best_terms(tf.tfidf(_docs(spark)), ["doc_id"]), ["doc_id"], 400).collect()
     assert [(r.rank, r.doc_id) for r in top] == [(1, 3), (2, 1), (3, 2)]
 
 
 def test_fixed_corpus_size(spark):
     best = tf.best_terms(tf.tfidf(_docs(spark), n_docs=347), ["doc_id"]).collect()
-    assert sorted(round(r.tfidf, 6) for r in best) == [2.540329, 2.540329, 5.080659]
+    assert sorted(round(r.tfidf, 6) for r in best) == [2.540329, 5.080659, 7.620988]
 
 
 def test_ties_empty_documents_repeated_ids_and_common_terms(spark):
