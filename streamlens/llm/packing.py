@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .storage import RunFolder, read_table, text_slices
-from .tokens import ChunkEncoder, tokenizer_from_json
+from .tokens import RankEncoder, tokenizer_from_json
 
 SEPARATOR_ID = 2
 #: A sequence with at most this share of free room is done.
@@ -37,7 +37,7 @@ def token_pieces(documents: DataFrame, definition: str, length: int = 1024, sepa
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pd.DataFrame]:
-        encoder = ChunkEncoder(definition)
+        encoder = RankEncoder(definition)
         end = np.array([separator], "<u4")
         for batch in text_slices(batches, "text"):
             rows = []

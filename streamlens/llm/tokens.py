@@ -10,6 +10,7 @@ import base64
 import json
 import os
 import re
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -24,7 +25,7 @@ SPLIT_PATTERN = (
 )
 CHUNK = re.compile(r"(?= \S)")
 #: Distinct chunks, and characters in them, that a task remembers before it starts anew.
-REMEMBERED_CHUNKS, REMEMBERED_CHARS = 400_000, 8_000_000
+REMEMBERED_CHUNKS, REMEMBERED_CHARS = 1_000_000, 20_000_000
 
 
 def byte_characters() -> list[str]:
@@ -103,15 +104,35 @@ class ChunkEncoder:
         cut = [CHUNK.split(text) if text else [] for text in texts]
         new = list({chunk for chunks in cut for chunk in chunks if chunk not in self.known})
         if new:
-            encoding = self.tokenizer.encode_batch([new], is_pretokenized=True, add_special_tokens=False)[0]
-            ids = np.array(encoding.ids, "<u4").tobytes()
-            ends = 4 * np.cumsum(np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(new)))
-            self.known.update(zip(new, (ids[a:b] for a, b in zip([0, *ends.tolist()], ends.tolist()))))
+            self.known.update(zip(new, self.packed_ids(new)))
             self.chars += sum(map(len, new))
         for chunks in cut:
             yield np.frombuffer(b"".join(map(self.known.__getitem__, chunks)), "<u4")
 
 
+    def packed_ids(self, chunks: list[str]) -> Iterator[bytes]:
+        encoding = self.tokenizer.encode_batch([chunks], is_pretokenized=True, add_special_tokens=False)[0]
+        ids = np.array(encoding.ids, "<u4").tobytes()
+        ends = (4 * np.cumsum(np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(chunks)))).tolist()
+        return (ids[a:b] for a, b in zip([0, *ends], ends))
+
+
+class RankEncoder(ChunkEncoder):
+    """The same ids in about half the time, for vocabularies whose ids follow the order of merges."""
+
+    def __init__(self, definition: str):
+        import tiktoken
+
+        added = {t["content"].encode() for t in json.loads(definition)["added_tokens"]}
+        ranks = {token: i for i, token in enumerate(token_bytes(definition)) if token and token not in added}
+        self.encoding = tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+        self.known: dict[str, bytes] = {}
+        self.chars = 0
+
+    def packed_ids(self, chunks: list[str]) -> Iterator[bytes]:
+        return (array("I", ids).tobytes() for ids in map(self.encoding.encode_ordinary, chunks))
+
+
 def _lists(arrays: list[np.ndarray]) -> pa.ListArray:
     ends = np.cumsum([0, *map(len, arrays)])
     values = np.concatenate(arrays) if arrays else np.array([], np.int32)

@@ -197,3 +197,15 @@ def test_empty_tables(spark):
     assert toxicity.toxicity_scores(none, labels).count() == 0
     assert embedding_groups.near_equal_groups(spark, spark.createDataFrame([], "vec_id long, embedding array<float>, label int")).count() == 0
     assert extraction.extract_pages(spark, spark.createDataFrame([], "page_id long, url string, html string")).count() == 0
+
+
+def test_both_encoders_give_the_library_ids(texts):
+    from tokenizers import Tokenizer
+
+    definition = tokens.tokenizer_from_json(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    library = Tokenizer.from_str(definition)
+    library.encode_special_tokens = True
+    own = [r[1] or "" for r in texts[1]] + ["a  b \n c\t d  ", "<|endoftext|> it's 12  x", "　 你好  \U0001f600"]
+    expected = [library.encode(text, add_special_tokens=False).ids for text in own]
+    for encoder in (tokens.ChunkEncoder(definition), tokens.RankEncoder(definition)):
+        assert [ids.tolist() for ids in encoder.encode(own)] == expected
