@@ -25,7 +25,7 @@ def test_scores_with_counted_n(spark):
         (3, "sky"): 0.0, (3, "sun"): 1.431364,
     }
     best = {r.doc_id: r.term for r in tf.best_terms(tf.tfidf(_docs(spark)), ["doc_id"]).collect()}
-    assert best == {1: "red", 2: "sea", 3: "sun"}
+    assert best == {1: "red", 2: "sand", 3: "sun"}  # of equal scores, the first word
     top = tf.top_documents(tf.best_terms(tf.tfidf(_docs(spark)), ["doc_id"]), ["doc_id"], 400).collect()
     assert [(r.rank, r.doc_id) for r in top] == [(1, 3), (2, 1), (3, 2)]
 
