@@ -173,9 +173,3 @@ QUALIFY rank <= 400
 """
 IMPORTANT_WORDS_WINDOWED_SQL = _WINDOWED_TOP_SQL.replace("@SCORES@", WINDOWED_TFIDF_SCORES_SQL)
 IMPORTANT_WORDS_STREAM_COUNTED_N_SQL = _WINDOWED_TOP_SQL.replace("@SCORES@", _WINDOWED_SCORES_SQL.replace("@N@", "n.n"))
-
-# A stream scores a window once it has closed; the window holding the latest record is still open.
-IMPORTANT_WORDS_STREAM_SQL = f"""
-SELECT * FROM ({IMPORTANT_WORDS_WINDOWED_SQL})
-WHERE window_start < (SELECT make_timestamp(max(epoch_us(ts)) // 30000000 * 30000000) FROM page_records)
-"""

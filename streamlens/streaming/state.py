@@ -57,7 +57,7 @@ REGION_CHANGE = "user_key string, offset long, region string, is_delete boolean"
 
 
 def latest_profile():
-    """A state function keeping each user's latest profile event by offset; a deletion removes the state.
+    """A state function keeping each user's latest profile event by offset; a deletion keeps no region.
 
     It emits one change row when the latest event moved on.  Chunks are folded one at a
     time, so a hot user's batch is never held whole.
@@ -75,10 +75,7 @@ def latest_profile():
             return
         if state.exists and best["offset"] <= state.get[0]:
             return
-        if bool(best["is_delete"]):
-            state.remove()
-        else:
-            state.update((int(best["offset"]), best["region"]))
+        state.update((int(best["offset"]), None if bool(best["is_delete"]) else best["region"]))
         yield pd.DataFrame(
             {
                 "user_key": [key[0]],
