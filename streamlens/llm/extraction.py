@@ -14,6 +14,7 @@ from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 from html import unescape
+from typing import NamedTuple
 
 import pandas as pd
 import pyarrow as pa
@@ -32,8 +33,10 @@ ATTRIBUTE = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>
 
 INLINE = set("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
-#: Elements that are never part of an article, and words in class, id or role that say the same.
+#: Elements that are no part of an article around them, and words in class, id or role that say the same.
 ASIDE_TAGS = set("head nav footer aside form button select option dialog menu object audio video canvas".split())
+#: Those that can't hold an article either; a form or a "content-sidebar-wrap" can.
+CLOSED_TAGS = ASIDE_TAGS - {"form"}
 ASIDE_WORDS = set(
     "ad ads advert advertisement adverts advertising sponsor sponsored promo banner cookie cookies consent notice notices alert popup modal "
     "nav navbar navigation menu breadcrumb breadcrumbs sidebar footer masthead toolbar pagination pager "
@@ -50,6 +53,23 @@ class Element:
     link: bool
 
 
+class Tag(NamedTuple):
+    """A tag on the pages of a host: pages with it, times, print of its occurrence vector, text and link characters, mean depth and rank."""
+
+    token: str
+    pages: int
+    times: int
+    print: int
+    text: int
+    links: int
+    depth: float
+    rank: float
+
+    @property
+    def name(self) -> str:
+        return self.token.split(" ", 1)[0]
+
+
 def parts_of(html: str) -> Iterator[tuple[str, str, str]]:
     """``(kind, name, rest)``: text between tags, opening tags with their attributes, closing tags."""
     at = 0
@@ -67,7 +87,8 @@ def element(name: str, attributes: str) -> Element:
     named = sorted({(kind.lower(), (a or b or c).lower()) for kind, a, b, c in ATTRIBUTE.findall(attributes)} if attributes else ())
     words = {word for _, value in named for word in re.split(r"[\s_-]+", value)}
     token = name + "".join(f" {kind}={value}" for kind, value in named if kind != "id")
-    return Element(name, token, name in ASIDE_TAGS or bool(words & ASIDE_WORDS), name == "a")
+    aside = name in ASIDE_TAGS or name not in ("html", "body") and bool(words & ASIDE_WORDS)
+    return Element(name, token, aside, name == "a")
 
 
 def walk(html: str) -> Iterator[tuple[str, list[Element], str]]:
@@ -93,45 +114,76 @@ def walk(html: str) -> Iterator[tuple[str, list[Element], str]]:
                 pass
 
 
+def owners(stack: list[Element]) -> list[Element]:
+    """The elements that a text belongs to: those around it, up to the first that sets it aside from the rest."""
+    for i in range(len(stack) - 1, -1, -1):
+        if stack[i].aside:
+            return stack[i:]
+    return stack
+
+
 def frame_counts(html: str) -> dict[str, list[int]]:
-    """Per tag of the page: times, characters of running text in it, characters of link text, least depth.
+    """Per tag of the page: times, characters of running text in it, characters of link text, least depth, rank.
 
-    The empty tag stands for the page.
+    What is set aside inside an element doesn't count as its text, whatever is around the element.
+    The rank is 0 for an element of the page's main flow, 1 inside something set aside, and 2 if
+    it is set aside itself.  The empty tag stands for the page.
     """
-    counts: dict[str, list[int]] = defaultdict(lambda: [0, 0, 0, 1 << 20])
-    counts[""] = [1, 0, 0, 0]
+    counts: dict[str, list[int]] = defaultdict(lambda: [0, 0, 0, 1 << 20, 0])
+    counts[""] = [1, 0, 0, 0, 0]
     for kind, stack, value in walk(html):
         if kind == "open" and value not in INLINE:
             own = counts[stack[-1].token]
             own[0] += 1
             own[3] = min(own[3], len(stack))
-        elif kind == "text" and not value.isspace() and not any(e.aside for e in stack):
+            own[4] = max(own[4], 2 if stack[-1].aside else int(any(e.aside for e in stack)))
+        elif kind == "text" and not value.isspace() and not any(e.name in CLOSED_TAGS for e in stack):
             column = 2 if any(e.link for e in stack) else 1
-            for token in {"", *(e.token for e in stack if e.name not in INLINE)}:
+            around = owners(stack)
+            tokens = {e.token for e in around if e.name not in INLINE}
+            if not (around and around[0].aside):
+                tokens.add("")
+            for token in tokens:
                 counts[token][column] += len(value)
     return counts
 
 
-def deduce(rows: list[tuple[str, int, int, int, int, int, float]]) -> tuple[str, list[str]]:
+def choose_place(frame: list[Tag], page: Tag) -> str:
+    """The element of the frame that holds the article, or the empty tag for the whole page.
+
+    Elements inside something set aside come into question when the main flow has little of the
+    text: then what looked like a sidebar is a wrapper around the page's content.
+    """
+    most = max([page.text, *(r.text for r in frame)])
+    semantic = [r for r in frame if r.name in ("article", "main") and r.rank < 2 and r.text >= 0.2 * most > 0]
+    if semantic:
+        return max(semantic, key=lambda r: (r.rank == 0, r.name == "article", r.text, r.depth)).token
+    for rank in (0, 1, 2):
+        rows = [r for r in frame if r.rank <= rank]
+        text = max([page.text, *(r.text for r in rows)])
+        if text >= 0.2 * most:
+            break
+    told = [r for r in rows if r.text >= 0.25 * text > 0 and set(re.split(r"[\s=_-]+", r.token)) & ARTICLE_WORDS and r.name != "body"]
+    if told:
+        return max(told, key=lambda r: (r.text, r.depth)).token
+    full = [r for r in rows if r.text >= 0.8 * text > 0]
+    return max(full, key=lambda r: (r.depth, r.text)).token if full else ""
+
+
+def deduce(rows: list[Tag]) -> tuple[str, list[str]]:
     """The article's element and the frame's link lists, from a host's tags.
 
-    A row has a tag, the pages with it, its times, the print of its occurrence vector, its
-    text and link characters, and its depth.  Tags with equal prints are one class; classes
-    that occur once per page can nest without overlap and make up the frame.
+    Tags with equal prints are one class; classes that occur once per page can nest without
+    overlap and make up the frame.
     """
-    pages = next(r[1] for r in rows if not r[0])
+    page = next(r for r in rows if not r.token)
     classes = defaultdict(list)
     for row in rows:
-        if row[1] >= LEAST_SUPPORT * pages:
-            classes[row[1:4]].append(row)
-    frame = [row for (on, times, _), members in classes.items() if on == times for row in members if row[0]]
-    text = max(next(r[4] for r in rows if not r[0]), 1)
-    links = [r[0] for r in frame if r[5] > 0.6 * (r[4] + r[5]) and r[5] > 0]
-    told = [r for r in frame if r[4] >= 0.25 * text and set(re.split(r"[\s=_-]+", r[0])) & ARTICLE_WORDS and not r[0].startswith("body")]
-    if told:
-        return max(told, key=lambda r: (r[0].split()[0] == "article", r[0].split()[0] == "main", r[4], r[6]))[0], links
-    full = [r for r in frame if r[4] >= 0.8 * text]
-    return (max(full, key=lambda r: (r[6], r[4]))[0] if full else ""), links
+        if row.token and row.pages >= LEAST_SUPPORT * page.pages:
+            classes[row.pages, row.times, row.print].append(row)
+    frame = [row for (on, times, _), members in classes.items() if on == times for row in members]
+    links = [r.token for r in frame if r.links > 0.6 * (r.text + r.links)]
+    return choose_place(frame, page), links
 
 
 def extract_text(html: str, place: str | None, links: list[str] | None) -> str:
@@ -152,31 +204,31 @@ def extract_text(html: str, place: str | None, links: list[str] | None) -> str:
                     if not any(e.aside or e.token in skip for e in stack[at + 1 :]):
                         block.append(unescape(value))
         blocks.append("".join(block))
-        if inside:
+        if inside and (place or any(not b.isspace() for b in blocks if b)):
             break
         blocks = []
-        place, links = deduce([(token, 1, n, n, text, link, depth) for token, (n, text, link, depth) in frame_counts(html).items()])
+        place, links = deduce([Tag(token, 1, n, n, *sums) for token, (n, *sums) in frame_counts(html).items()])
     return "\n\n".join(text for text in (" ".join(b.split()) for b in blocks) if text)
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Tag counts summed over the pages of each host in a batch."""
     for batch in text_slices(batches, "html", 16 << 20):
-        total: dict[tuple[str, str], list[int]] = defaultdict(lambda: [0] * 6)
+        total: dict[tuple[str, str], list[int]] = defaultdict(lambda: [0] * len(SUMS))
         for host, page, html in zip(*(batch.column(c).to_pylist() for c in ("host", "page_id", "html"))):
-            for token, (times, text, link, depth) in frame_counts(html).items():
+            for token, (times, *sums) in frame_counts(html).items():
                 vector = zlib.crc32(f"{page} {times}".encode())
-                total[host, token] = [a + b for a, b in zip(total[host, token], (1, times, vector, text, link, depth))]
+                total[host, token] = [a + b for a, b in zip(total[host, token], (1, times, vector, *sums))]
         rows = [(*key, *sums) for key, sums in total.items()]
-        kinds = [pa.string(), pa.string(), *[pa.int64()] * 6]
+        kinds = [pa.string(), pa.string(), *[pa.int64()] * len(SUMS)]
         yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], ["host", "tag", *SUMS])
 
 
-SUMS = ["pages", "times", "print", "text", "links", "depth"]
+SUMS = ["pages", "times", "print", "text", "links", "depth", "rank"]
 
 
 def _deduce_host(frame: pd.DataFrame) -> pd.DataFrame:
-    rows = [(r.tag, r.pages, r.times, r.print, r.text, r.links, r.depth / r.pages) for r in frame.itertuples()]
+    rows = [Tag(r.tag, r.pages, r.times, r.print, r.text, r.links, r.depth / r.pages, r.rank / r.pages) for r in frame.itertuples()]
     place, links = deduce(rows)
     return pd.DataFrame({"host": [frame.host.iloc[0]], "place": [place], "link_lists": [links]})
 

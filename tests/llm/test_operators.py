@@ -148,6 +148,23 @@ def test_pages_lose_menus_notices_and_comments(spark):
     assert got == {1: article, 2: article, 3: "Only <text> here", 4: "Only <text> here", 5: "", 6: ""}
 
 
+def page_texts(spark, pages: list[str], host: str = "a.test") -> list[str]:
+    rows = [(i, f"http://{host}/{i}", page) for i, page in enumerate(pages)]
+    frame = extraction.extract_pages(spark, spark.createDataFrame(rows, "page_id long, url string, html string"))
+    return [r.text for r in frame.orderBy("page_id").collect()]
+
+
+@pytest.mark.parametrize("around", [
+    '<body class="right-sidebar"><div class="box">{}</div>',
+    '<body><header><p>Site</p></header><div class="content-sidebar-wrap"><main>{}</main><div class="sidebar">no</div></div>',
+    '<body><form id="search"><div class="layout">{}</div></form>',
+    '<body><div class="no-sidebar">{}</div>',
+])
+def test_layout_names_around_an_article_keep_its_text(spark, around):
+    pages = [around.format(f"<p>Text number {i} of this site</p><div class=comments>no</div>") for i in range(4)]
+    assert page_texts(spark, pages) == [f"Text number {i} of this site" for i in range(4)]
+
+
 def test_conversations_read_back(spark):
     # Made-up turns that hold the template's control strings.
     rows = [(1, 1, "assistant", "a\\ ### </turn>"), (1, 0, "us###er", "\\</turn>\n\\"), (2, 0, None, None), (2, 1, "assistant", "\\"), (2, 1, "assistant", "\\")]
