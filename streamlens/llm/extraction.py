@@ -54,14 +54,13 @@ class Element:
 
 
 class Tag(NamedTuple):
-    """A tag on the pages of a host: pages with it, times, print of its occurrence vector, text and link characters, mean depth and rank."""
+    """A tag on the pages of a host: pages with it, times, print of its occurrence vector, characters of text, mean depth and rank."""
 
     token: str
     pages: int
     times: int
     print: int
     text: int
-    links: int
     depth: float
     rank: float
 
@@ -123,28 +122,27 @@ def owners(stack: list[Element]) -> list[Element]:
 
 
 def frame_counts(html: str) -> dict[str, list[int]]:
-    """Per tag of the page: times, characters of running text in it, characters of link text, least depth, rank.
+    """Per tag of the page: times, characters of running text in it outside links, least depth, rank.
 
     What is set aside inside an element doesn't count as its text, whatever is around the element.
     The rank is 0 for an element of the page's main flow, 1 inside something set aside, and 2 if
     it is set aside itself.  The empty tag stands for the page.
     """
-    counts: dict[str, list[int]] = defaultdict(lambda: [0, 0, 0, 1 << 20, 0])
-    counts[""] = [1, 0, 0, 0, 0]
+    counts: dict[str, list[int]] = defaultdict(lambda: [0, 0, 1 << 20, 0])
+    counts[""] = [1, 0, 0, 0]
     for kind, stack, value in walk(html):
         if kind == "open" and value not in INLINE:
             own = counts[stack[-1].token]
             own[0] += 1
-            own[3] = min(own[3], len(stack))
-            own[4] = max(own[4], 2 if stack[-1].aside else int(any(e.aside for e in stack)))
-        elif kind == "text" and not value.isspace() and not any(e.name in CLOSED_TAGS for e in stack):
-            column = 2 if any(e.link for e in stack) else 1
+            own[2] = min(own[2], len(stack))
+            own[3] = max(own[3], 2 if stack[-1].aside else int(any(e.aside for e in stack)))
+        elif kind == "text" and not value.isspace() and not any(e.link or e.name in CLOSED_TAGS for e in stack):
             around = owners(stack)
             tokens = {e.token for e in around if e.name not in INLINE}
             if not (around and around[0].aside):
                 tokens.add("")
             for token in tokens:
-                counts[token][column] += len(value)
+                counts[token][1] += len(value)
     return counts
 
 
@@ -170,8 +168,8 @@ def choose_place(frame: list[Tag], page: Tag) -> str:
     return max(full, key=lambda r: (r.depth, r.text)).token if full else ""
 
 
-def deduce(rows: list[Tag]) -> tuple[str, list[str]]:
-    """The article's element and the frame's link lists, from a host's tags.
+def deduce(rows: list[Tag]) -> str:
+    """The article's element, from a host's tags.
 
     Tags with equal prints are one class; classes that occur once per page can nest without
     overlap and make up the frame.
@@ -182,17 +180,16 @@ def deduce(rows: list[Tag]) -> tuple[str, list[str]]:
         if row.token and row.pages >= LEAST_SUPPORT * page.pages:
             classes[row.pages, row.times, row.print].append(row)
     frame = [row for (on, times, _), members in classes.items() if on == times for row in members]
-    links = [r.token for r in frame if r.links > 0.6 * (r.text + r.links)]
-    return choose_place(frame, page), links
+    return choose_place(frame, page)
 
 
-def extract_text(html: str, place: str | None, links: list[str] | None) -> str:
+def extract_text(html: str, place: str | None) -> str:
     """The blocks of text in the article's element; a page without it is its own template."""
     if not html:
         return ""
     blocks: list[str] = []
     for _ in range(2):
-        skip, block, inside = set(links or ()), [], False
+        block, inside = [], False
         for kind, stack, value in walk(html) if place is not None else ():
             if kind == "edge":
                 blocks.append("".join(block))
@@ -201,13 +198,13 @@ def extract_text(html: str, place: str | None, links: list[str] | None) -> str:
                 at = next((i for i, e in enumerate(stack) if e.token == place), None) if place else -1
                 if at is not None:
                     inside = True
-                    if not any(e.aside or e.token in skip for e in stack[at + 1 :]):
+                    if not any(e.aside for e in stack[at + 1 :]):
                         block.append(unescape(value))
         blocks.append("".join(block))
         if inside and (place or any(not b.isspace() for b in blocks if b)):
             break
         blocks = []
-        place, links = deduce([Tag(token, 1, n, n, *sums) for token, (n, *sums) in frame_counts(html).items()])
+        place = deduce([Tag(token, 1, n, n, *sums) for token, (n, *sums) in frame_counts(html).items()])
     return "\n\n".join(text for text in (" ".join(b.split()) for b in blocks) if text)
 
 
@@ -224,13 +221,12 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], ["host", "tag", *SUMS])
 
 
-SUMS = ["pages", "times", "print", "text", "links", "depth", "rank"]
+SUMS = ["pages", "times", "print", "text", "depth", "rank"]
 
 
 def _deduce_host(frame: pd.DataFrame) -> pd.DataFrame:
-    rows = [Tag(r.tag, r.pages, r.times, r.print, r.text, r.links, r.depth / r.pages, r.rank / r.pages) for r in frame.itertuples()]
-    place, links = deduce(rows)
-    return pd.DataFrame({"host": [frame.host.iloc[0]], "place": [place], "link_lists": [links]})
+    rows = [Tag(r.tag, r.pages, r.times, r.print, r.text, r.depth / r.pages, r.rank / r.pages) for r in frame.itertuples()]
+    return pd.DataFrame({"host": [frame.host.iloc[0]], "place": [deduce(rows)]})
 
 
 def extract_pages(spark: SparkSession, pages: DataFrame) -> DataFrame:
@@ -248,17 +244,17 @@ def extract_pages(spark: SparkSession, pages: DataFrame) -> DataFrame:
     tags = folder.save(counted.groupBy("host", "tag").agg(*(F.sum(name).alias(name) for name in SUMS)), "tags")
     of_host = tags.where("tag = ''").select("host", F.col("pages").alias("all_pages"))
     common = tags.join(of_host, "host").where(F.col("pages") >= LEAST_SUPPORT * F.col("all_pages")).drop("all_pages")
-    templates = folder.save(common.groupBy("host").applyInPandas(_deduce_host, "host string, place string, link_lists array<string>"), "templates")
+    templates = folder.save(common.groupBy("host").applyInPandas(_deduce_host, "host string, place string"), "templates")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, "html", 16 << 20):
-            texts = [extract_text(*row) for row in zip(*(batch.column(c).to_pylist() for c in ("html", "place", "link_lists")))]
+            texts = [extract_text(*row) for row in zip(*(batch.column(c).to_pylist() for c in ("html", "place")))]
             yield pa.RecordBatch.from_arrays(
                 [batch.column("page_id"), batch.column("url"), pa.array(texts, pa.string()), pa.array(list(map(len, texts)), pa.int64())],
                 ["page_id", "url", "text", "n_chars"],
             )
 
-    return located.join(templates, "host", "left").select("page_id", "url", "html", "place", "link_lists").mapInArrow(
+    return located.join(templates, "host", "left").select("page_id", "url", "html", "place").mapInArrow(
         run, "page_id long, url string, text string, n_chars long"
     )
 

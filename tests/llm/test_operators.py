@@ -165,6 +165,11 @@ def test_layout_names_around_an_article_keep_its_text(spark, around):
     assert page_texts(spark, pages) == [f"Text number {i} of this site" for i in range(4)]
 
 
+def test_linked_headlines_and_source_lists_stay(spark):
+    page = '<body><article><h1><a href="/{0}">Title {0}</a></h1><p>Text number {0} of this site</p><ul class="sources"><li><a href="/s">Source {0}</a></ul></article>'
+    assert page_texts(spark, [page.format(i) for i in range(4)]) == [f"Title {i}\n\nText number {i} of this site\n\nSource {i}" for i in range(4)]
+
+
 def test_conversations_read_back(spark):
     # Made-up turns that hold the template's control strings.
     rows = [(1, 1, "assistant", "a\\ ### </turn>"), (1, 0, "us###er", "\\</turn>\n\\"), (2, 0, None, None), (2, 1, "assistant", "\\"), (2, 1, "assistant", "\\")]
