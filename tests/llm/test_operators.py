@@ -170,6 +170,21 @@ def test_linked_headlines_and_source_lists_stay(spark):
     assert page_texts(spark, [page.format(i) for i in range(4)]) == [f"Title {i}\n\nText number {i} of this site\n\nSource {i}" for i in range(4)]
 
 
+def test_text_that_all_pages_of_a_host_repeat_is_template(spark):
+    page = "<body><article><h1>Title {0}</h1><p>Get our letter<p>Text number {0} of this site, long enough<p>{1}<p>Written by us</article>"
+    shared = ["Said on two pages", "Said on two pages", "Said once", "Said here"]
+    expected = [f"Title {i}\n\nText number {i} of this site, long enough\n\n{line}" for i, line in enumerate(shared)]
+    assert page_texts(spark, [page.format(i, line) for i, line in enumerate(shared)]) == expected
+    copies = page_texts(spark, [page.format(1, "Copied")] * 4, "b.test")
+    assert copies == ["Title 1\n\nGet our letter\n\nText number 1 of this site, long enough\n\nCopied\n\nWritten by us"] * 4
+
+
+def test_template_classes_are_in_order_and_nest():
+    assert extraction.template_blocks(list("axbyc"), [["a", "b", "c"], ["x"]]) == {0, 1, 2, 4}
+    assert extraction.template_blocks(list("bxa"), [["a", "b"]]) == set()
+    assert extraction.template_blocks(list("axby"), [["a", "b"], ["x", "y"]]) == {0, 2}
+
+
 def test_conversations_read_back(spark):
     # Made-up turns that hold the template's control strings.
     rows = [(1, 1, "assistant", "a\\ ### </turn>"), (1, 0, "us###er", "\\</turn>\n\\"), (2, 0, None, None), (2, 1, "assistant", "\\"), (2, 1, "assistant", "\\")]
