@@ -7,49 +7,10 @@ time zone inside Python.
 
 from __future__ import annotations
 
-import json
 from collections.abc import Iterator
 
-import numpy as np
 import pandas as pd
 
-# --- stream time of a topic partition ------------------------------------------------------
-
-PARTITION_STATE = "max_offset long, stream_time long"
-TIMED_LINE = "partition int, offset long, ts_us long, value string, stream_time_us long"
-
-
-def partition_stream_time():
-    """A state function passing each new record of a partition on with the largest ``ts`` of lower offsets.
-
-    Records are taken in offset order.  A record at or below the highest offset already
-    passed on is a repeated delivery and is dropped.  (Built by a factory so that Spark
-    ships the function itself to its Python workers.)
-    """
-
-    def stream_time(key: tuple, chunks: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-        parts = [c for c in chunks if not c.empty]
-        if not parts:
-            return
-        batch = pd.concat(parts, ignore_index=True)
-        max_offset, stream_time = state.get if state.exists else (-1, None)
-        batch = batch[batch["offset"] > max_offset].drop_duplicates("offset").sort_values("offset")
-        if batch.empty:
-            return
-        ts = batch["ts_us"].to_numpy(dtype="int64")
-        before = np.maximum.accumulate(ts)
-        earlier = np.concatenate([[np.iinfo(np.int64).min], before[:-1]])
-        if stream_time is not None:
-            earlier = np.maximum(earlier, stream_time)
-        out = batch.assign(stream_time_us=np.where(earlier == np.iinfo(np.int64).min, None, earlier))
-        out["stream_time_us"] = out["stream_time_us"].astype("Int64")
-        new_stream_time = int(before[-1]) if stream_time is None else max(int(before[-1]), int(stream_time))
-        state.update((int(batch["offset"].iloc[-1]), new_stream_time))
-        yield out[["partition", "offset", "ts_us", "value", "stream_time_us"]]
-
-    return stream_time
-
-
 # --- latest profile per user -----------------------------------------------------------------
 
 LATEST_STATE = "offset long, region string"
@@ -86,117 +47,3 @@ def latest_profile():
         )
 
     return latest
-
-
-# --- views joined to the profile version at their event time -----------------------------
-
-VERSIONS_STATE = "versions string, seen string, horizon long"
-ENRICHED_VIEW = (
-    "kind string, partition int, offset long, user_key string, page string, event_us long, region string,"
-    " ts_us long, value string"
-)
-
-
-_VERSION_COLUMNS = ["event_us", "offset", "region", "is_delete", "partition"]
-# Views are remembered by one integer per record id: partition in the high bits, offset below.
-_ID_SHIFT = 1 << 44
-
-
-def versioned_lookup(default: str, inclusive: bool, retention_us: int):
-    """A state function joining each view to its user's profile version at the view's time.
-
-    State holds the user's profile versions ``(event_us, offset, region, is_delete,
-    partition)`` sorted by time, and the ids of views already emitted.  Versions older than
-    the retention horizon are dropped, except the newest of them, which still answers later
-    views.  A view is emitted once, in the batch it arrives in; later profile changes never
-    revise it.  Malformed views and profile changes arrive flagged and leave as reject rows
-    with their payload, so each topic is read once.  Each batch is handled with array
-    operations, one binary search for all views.
-    """
-    side = "right" if inclusive else "left"
-
-    def lookup(key: tuple, chunks: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-        parts = [c for c in chunks if not c.empty]
-        if not parts:
-            return
-        batch = parts[0] if len(parts) == 1 else pd.concat(parts, ignore_index=True)
-        valid = batch["valid"].to_numpy(dtype=bool)
-        if not valid.all():
-            bad = batch[~valid]
-            yield pd.DataFrame(
-                {
-                    "kind": np.where(bad["kind"].to_numpy() == "p", "profile_reject", "view_reject"),
-                    "partition": bad["partition"].astype("int32").to_numpy(),
-                    "offset": bad["offset"].astype("int64").to_numpy(),
-                    "user_key": bad["user_key"].to_numpy(),
-                    "page": None,
-                    "event_us": None,
-                    "region": None,
-                    "ts_us": bad["ts_us"].astype("int64").to_numpy(),
-                    "value": bad["value"].to_numpy(),
-                }
-            )
-            batch = batch[valid]
-            if batch.empty:
-                return
-        if state.exists:
-            versions_json, seen_json, horizon = state.get
-            versions = pd.DataFrame(json.loads(versions_json), columns=_VERSION_COLUMNS)
-            seen = np.array(json.loads(seen_json), dtype="int64").reshape(-1, 2)
-        else:
-            versions = pd.DataFrame(columns=_VERSION_COLUMNS)
-            seen = np.empty((0, 2), dtype="int64")
-            horizon = None
-        is_profile = (batch["kind"] == "p").to_numpy()
-        if is_profile.any():
-            new = batch.loc[is_profile, _VERSION_COLUMNS]
-            versions = pd.concat([versions, new], ignore_index=True) if len(versions) else new
-            versions = versions.drop_duplicates(["partition", "offset"]).sort_values(
-                ["event_us", "offset", "partition"], kind="mergesort"
-            )
-        times = versions["event_us"].to_numpy(dtype="int64")
-        regions = versions["region"].to_numpy(dtype=object)
-        deleted = versions["is_delete"].to_numpy(dtype=bool)
-
-        views = batch.loc[~is_profile].drop_duplicates(["partition", "offset"])
-        ids = views["partition"].to_numpy(dtype="int64") * _ID_SHIFT + views["offset"].to_numpy(dtype="int64")
-        fresh_view = ~np.isin(ids, seen[:, 0])
-        views, ids = views[fresh_view], ids[fresh_view]
-        view_times = views["event_us"].to_numpy(dtype="int64")
-        at = np.searchsorted(times, view_times, side=side) - 1
-        found = at >= 0
-        region = np.full(len(views), default, dtype=object)
-        hit = at[found]
-        region[found] = np.where(deleted[hit], default, regions[hit])
-
-        latest = int(batch["event_us"].max())
-        horizon = latest - retention_us if horizon is None else max(horizon, latest - retention_us)
-        old = times < horizon
-        if old.any():
-            keep = ~old
-            keep[np.flatnonzero(old)[-1]] = True
-            versions = versions[keep]
-        seen = np.concatenate([seen[seen[:, 1] >= horizon], np.stack([ids, view_times], axis=1)[view_times >= horizon]])
-        state.update(
-            (
-                json.dumps(versions[_VERSION_COLUMNS].values.tolist()),
-                json.dumps(seen.tolist()),
-                int(horizon),
-            )
-        )
-        if len(views):
-            yield pd.DataFrame(
-                {
-                    "kind": "view",
-                    "partition": views["partition"].astype("int32").to_numpy(),
-                    "offset": views["offset"].astype("int64").to_numpy(),
-                    "user_key": views["user_key"].to_numpy(),
-                    "page": views["page"].to_numpy(),
-                    "event_us": view_times,
-                    "region": region,
-                    "ts_us": views["ts_us"].astype("int64").to_numpy(),
-                    "value": None,
-                }
-            )
-
-    return lookup
