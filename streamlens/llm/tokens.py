@@ -17,6 +17,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from .storage import read_table, text_slices
 
@@ -167,7 +168,7 @@ def encode(documents: DataFrame, definition: str, offsets: bool = True) -> DataF
 
 
 def decode(tokens: DataFrame, definition: str) -> DataFrame:
-    """``doc_id, ids, data``: the bytes that the ids stand for.
+    """The columns of ``tokens`` and ``data``: the bytes that the ids stand for.
 
     Joining bytes before any decoding to text keeps characters whole whose bytes are spread
     over several tokens.  Null ids give no bytes.
@@ -178,19 +179,20 @@ def decode(tokens: DataFrame, definition: str) -> DataFrame:
         for batch in batches:
             ids = batch.column("ids")
             data = [b"".join(map(table.__getitem__, row.values.to_numpy().tolist())) if row.is_valid else b"" for row in ids]
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), ids, pa.array(data, pa.binary())], ["doc_id", "ids", "data"])
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(data, pa.binary())], [*batch.schema.names, "data"])
 
-    return tokens.select("doc_id", "ids").mapInArrow(run, "doc_id long, ids array<int>, data binary")
+    return tokens.mapInArrow(run, T.StructType([*tokens.schema.fields, T.StructField("data", T.BinaryType())]))
 
 
 def document_token_digests(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
-    """Token count and digests of every document's ids and decoded bytes, to compare tokenizer runs."""
+    """Token count and digests of every document's ids, decoded bytes and character offsets, to compare tokenizer runs."""
     folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
     definition = tokenizer_from_ranks(os.path.join(folder, "byte_bpe_multi_50k.tiktoken"))
-    tokens = encode(read_table(spark, tables_dir, "documents"), definition, offsets=False)
+    tokens = encode(read_table(spark, tables_dir, "documents"), definition)
     return decode(tokens, definition).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
         F.sha2("data", 256).alias("decoded_sha256"),
+        F.xxhash64("starts").alias("starts_xxhash64"),
     )
