@@ -1,9 +1,9 @@
 """Quality rules: word counts and repetition limits, then an n-gram classifier's verdict.
 
-The classifier is a logistic regression over hashed words and character trigrams, trained
-on a bounded sample of labelled documents and calibrated on others of that sample.  A
-document's score is the mean over its words of what their features weigh, so a task scores
-each distinct word once.
+The classifier is a logistic regression over hashed words, pairs of neighbouring words and
+character trigrams, trained on a bounded sample of labelled documents and calibrated on others
+of that sample.  A document's score is the mean over its words of what their features weigh,
+which a task works out once for each distinct word, and of what the pairs weigh.
 """
 
 from __future__ import annotations
@@ -24,8 +24,9 @@ from .storage import fold, labelled_sample, map_texts, read_table, text_slices,
 
 #: Labelled documents to train on at most; a quarter of them calibrates.
 TRAINING_ROWS = 3000
-#: Hashed features.
-WIDTH = 1 << 15
+#: Hashed features: the first half for words and trigrams, the second for word pairs.
+WIDTH = 1 << 16
+HALF = WIDTH // 2
 #: Verdict and rule limits.
 LEAST_PROBABILITY, LEAST_WORDS, MOST_REPEATED_PERCENT = 0.5, 50, 50
 
@@ -39,7 +40,14 @@ def word_features(word: bytes) -> list[int]:
     """Hashed features of a word: itself, and the character trigrams of ``<word>``."""
     chars = f"<{word.decode(errors='replace')}>"
     grams = [chars[i : i + 3] for i in range(len(chars) - 2)]
-    return [zlib.crc32(b"w" + word) % WIDTH, *(zlib.crc32(g.encode()) % WIDTH for g in grams)]
+    return [zlib.crc32(b"w" + word) % HALF, *(zlib.crc32(g.encode()) % HALF for g in grams)]
+
+
+def pair_features(words: list[bytes]) -> np.ndarray:
+    """The hashed feature of each pair of neighbouring words, in which their order counts."""
+    prints = np.fromiter(map(zlib.crc32, words), np.uint64, len(words))
+    mixed = (prints[:-1] * np.uint64(0x9E3779B1) + prints[1:]) * np.uint64(0x9E3779B97F4A7C15)
+    return HALF + (mixed >> np.uint64(40)).astype(np.int64) % HALF
 
 
 @dataclass
@@ -71,8 +79,9 @@ def train(documents: DataFrame, sample: DataFrame) -> QualityModel:
         for batch in text_slices(batches, "text"):
             found, weights = [], []
             for text in batch.column("text").to_pylist():
-                counts = Counter((text or "").encode().split())
-                total = np.zeros(WIDTH, np.float32)
+                words = (text or "").encode().split()
+                counts = Counter(words)
+                total = np.bincount(pair_features(words), minlength=WIDTH).astype(np.float32)
                 for word, n in counts.items():
                     hashed = word_features(word)
                     np.add.at(total, hashed, n / len(hashed))
@@ -135,7 +144,7 @@ def assess(documents: DataFrame, model: QualityModel, carry: bool = False) -> Da
             n = len(words)
             repeated = repeated_words(words)
             failed = n < LEAST_WORDS or 100 * repeated > MOST_REPEATED_PERCENT * n
-            score = sum(map(weigh.__getitem__, words)) / max(n, 1) + model.intercept
+            score = (sum(map(weigh.__getitem__, words)) + float(model.weights[pair_features(words)].sum())) / max(n, 1) + model.intercept
             probability = float(sigmoid(np.float64(model.slope * score + model.shift)))
             return (
                 n, len(text) - len(WHITE.findall(text)), len(data.translate(None, NOT_SYMBOLS)), duplicate_lines(text),

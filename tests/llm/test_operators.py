@@ -202,6 +202,21 @@ def test_templates_fold_constants_and_refuse_what_they_do_not_know():
             templates.compile_template(source, upper)
 
 
+def test_word_order_counts_for_quality(spark):
+    draw = random.Random(7)
+    words = [f"w{i}" for i in range(60)]
+    texts = [" ".join(words[(i + k) % 60] for k in range(60)) if i % 2 else " ".join(draw.sample(words, 60)) for i in range(240)]
+    frame = spark.createDataFrame([(i, text) for i, text in enumerate(texts)], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, i % 2) for i in range(160)], "doc_id long, quality int")
+    got = quality_rules.quality_verdicts(frame, labels).where("doc_id >= 160").collect()
+    assert sum(r.kept == bool(r.doc_id % 2) for r in got) >= 76
+
+
+def test_token_digests_cover_offsets(spark, data_root):
+    rows = tokens.document_token_digests(spark, os.path.join(data_root, "sf0.001")).select("doc_id", "starts_xxhash64").collect()
+    assert len({r.starts_xxhash64 for r in rows}) > len(rows) / 2
+
+
 def test_quality_counts(spark):
     text = "a b c a b c d\nx # y\nx # y\n\n\n"
     model = quality_rules.QualityModel(np.zeros(quality_rules.WIDTH), 0.0, 0.0, 40.0)
