@@ -21,6 +21,8 @@ from .storage import RunFolder, read_table, text_slices
 
 #: 32 bands of 5 coordinates miss a pair of similarity 0.8 three times in a million.
 BANDS, BAND_ROWS = 32, 5
+#: 64-bit words of the table that tells which texts are needed again (8 MB).
+ID_WORDS = 1 << 20
 #: Documents and shingles in a block of a family.
 BLOCK_DOCUMENTS, BLOCK_SHINGLES = 256, 1 << 20
 
@@ -100,6 +102,20 @@ def _links_in_blocks(percent: int):
     return links
 
 
+def likely_rows(documents: DataFrame, ids: DataFrame) -> DataFrame:
+    """All rows whose ``doc_id`` is in ``ids``, and some others.
+
+    Each id sets one bit of a table with at most ``ID_WORDS`` rows, which every task holds, so
+    that texts which aren't needed stay out of the exchange of a join.  Past some ten million
+    ids more and more other rows pass too, and the join after it does all the work.
+    """
+    place = F.xxhash64("doc_id")
+    word, bit = F.pmod(F.shiftright(place, 6), F.lit(ID_WORDS)), F.expr("shiftleft(1L, cast(pmod(xxhash64(doc_id), 64) as int))")
+    table = ids.select(word.alias("word"), bit.alias("bit")).groupBy("word").agg(F.bit_or("bit").alias("bits"))
+    marked = documents.withColumns({"word": word, "bit": bit})
+    return marked.join(F.broadcast(table), "word").where(F.col("bits").bitwiseAND(F.col("bit")) != 0).select(*documents.columns)
+
+
 def near_duplicate_groups(spark: SparkSession, documents: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """``doc_id, n_shingles, component_id, kept`` for every row of ``documents``.
 
@@ -118,7 +134,7 @@ def near_duplicate_groups(spark: SparkSession, documents: DataFrame, words: int
     met = banded.join(hubs, "band").select("a", F.col("class_id").alias("b"))
     families = folder.save(connected_components(met, folder, "families").select(F.col("node").alias("doc_id"), F.col("component").alias("family")), "families")
 
-    texts = documents.select(F.col("doc_id").cast("long"), "text").join(families, "doc_id")
+    texts = likely_rows(documents.select(F.col("doc_id").cast("long"), "text"), families).join(families, "doc_id")
     sets = folder.save(_full_sets(texts, words).dropDuplicates(["doc_id", "shingles"]), "sets")
     blocks = sets.groupBy("family").agg(
         F.ceil(F.greatest(F.count("*") / BLOCK_DOCUMENTS, F.sum(F.length("shingles") / 8) / BLOCK_SHINGLES)).cast("int").alias("blocks")
