@@ -12,6 +12,7 @@ import os
 import re
 from array import array
 from collections.abc import Iterator
+from hashlib import sha256
 
 import numpy as np
 import pyarrow as pa
@@ -25,8 +26,8 @@ SPLIT_PATTERN = (
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 )
 CHUNK = re.compile(r"(?= \S)")
-#: Distinct chunks, and characters in them, that a task remembers before it starts anew.
-REMEMBERED_CHUNKS, REMEMBERED_CHARS = 1_000_000, 20_000_000
+#: Distinct chunks, and characters in them, that a task remembers before it starts anew: about 50 MB.
+REMEMBERED_CHUNKS, REMEMBERED_CHARS = 200_000, 4_000_000
 
 
 def byte_characters() -> list[str]:
@@ -140,28 +141,32 @@ def _lists(arrays: list[np.ndarray]) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(values.astype(np.int32)))
 
 
+def token_starts(text: str | None, ids: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The character at which each token starts; ``sizes`` holds the bytes of every token id."""
+    data = np.frombuffer((text or "").encode(), np.uint8)
+    character = np.cumsum((data & 0xC0) != 0x80) - 1
+    lengths = sizes[ids]
+    return character[np.cumsum(lengths) - lengths]
+
+
+def joined_bytes(ids: np.ndarray, table: list[bytes]) -> bytes:
+    return b"".join(map(table.__getitem__, ids.tolist()))
+
+
 def encode(documents: DataFrame, definition: str, offsets: bool = True) -> DataFrame:
     """``doc_id, ids, starts``: token ids and the character at which each token starts.
 
     A token that starts inside a character has that character's place.  A null text is
     empty and has no tokens; ``starts`` is null when ``offsets`` is off.
     """
-    sizes = np.array([len(t) for t in token_bytes(definition)], np.int64) if offsets else None
+    sizes = np.array([len(t) for t in token_bytes(definition)], np.int64)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = ChunkEncoder(definition)
         for batch in text_slices(batches, "text"):
             texts = batch.column("text").to_pylist()
             ids = list(encoder.encode(texts))
-            starts = pa.nulls(len(ids), pa.list_(pa.int32()))
-            if offsets:
-                places = []
-                for text, tokens in zip(texts, ids):
-                    data = np.frombuffer((text or "").encode(), np.uint8)
-                    character = np.cumsum((data & 0xC0) != 0x80) - 1
-                    lengths = sizes[tokens]
-                    places.append(character[np.cumsum(lengths) - lengths])
-                starts = _lists(places)
+            starts = _lists([token_starts(text, own, sizes) for text, own in zip(texts, ids)]) if offsets else pa.nulls(len(ids), pa.list_(pa.int32()))
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), _lists(ids), starts], ["doc_id", "ids", "starts"])
 
     return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, "doc_id long, ids array<int>, starts array<int>")
@@ -177,22 +182,41 @@ def decode(tokens: DataFrame, definition: str) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids = batch.column("ids")
-            data = [b"".join(map(table.__getitem__, row.values.to_numpy().tolist())) if row.is_valid else b"" for row in ids]
+            data = [joined_bytes(row.values.to_numpy(), table) if row.is_valid else b"" for row in batch.column("ids")]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(data, pa.binary())], [*batch.schema.names, "data"])
 
     return tokens.mapInArrow(run, T.StructType([*tokens.schema.fields, T.StructField("data", T.BinaryType())]))
 
 
+def token_digests(documents: DataFrame, definition: str) -> DataFrame:
+    """``doc_id, n_tokens, ids_sha256, decoded_sha256, starts_sha256``: each text encoded and decoded again.
+
+    The ids are digested as decimals joined by commas, and the starts as 32-bit integers.  Ids
+    and bytes don't leave the task, which holds those of one text at a time.  Null and empty
+    texts have no tokens; an empty table gives an empty result.
+    """
+    table = token_bytes(definition)
+    sizes = np.array([len(t) for t in table], np.int64)
+    columns = ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256", "starts_sha256"]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder = ChunkEncoder(definition)
+        for batch in text_slices(batches, "text", 1 << 20):
+            texts = batch.column("text").to_pylist()
+            rows = []
+            for text, ids in zip(texts, encoder.encode(texts)):
+                parts = ",".join(map(str, ids.tolist())).encode(), joined_bytes(ids, table), token_starts(text, ids, sizes).astype("<i4").tobytes()
+                rows.append((len(ids), *(sha256(part).hexdigest() for part in parts)))
+            counts, *digests = zip(*rows)
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(counts, pa.int64()), *map(pa.array, digests)], columns)
+
+    return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(
+        run, "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string, starts_sha256 string"
+    )
+
+
 def document_token_digests(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Token count and digests of every document's ids, decoded bytes and character offsets, to compare tokenizer runs."""
     folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
     definition = tokenizer_from_ranks(os.path.join(folder, "byte_bpe_multi_50k.tiktoken"))
-    tokens = encode(read_table(spark, tables_dir, "documents"), definition)
-    return decode(tokens, definition).select(
-        "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
-        F.sha2("data", 256).alias("decoded_sha256"),
-        F.xxhash64("starts").alias("starts_xxhash64"),
-    )
+    return token_digests(read_table(spark, tables_dir, "documents"), definition)
