@@ -41,7 +41,7 @@ ATTRIBUTE = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>
 
 INLINE = set("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
-#: Elements that are no part of an article around them, and words in class, id or role that say the same.
+#: Elements that are no part of an article around them, and words of which a class, id or role that says the same is made.
 ASIDE_TAGS = set("head nav footer aside form button select option dialog menu object audio video canvas".split())
 #: Those that can't hold an article either; a form or a "content-sidebar-wrap" can.
 CLOSED_TAGS = ASIDE_TAGS - {"form"}
@@ -51,6 +51,14 @@ ASIDE_WORDS = set(
     "comment comments disqus respond replies share sharing social related recommended newsletter subscribe signup login search widget".split()
 )
 ARTICLE_WORDS = set("article main content post entry story body text".split())
+#: Words that say nothing about what an element holds: "comment-list" is like "comments", but "share-price" isn't like "share".
+LAYOUT_WORDS = ARTICLE_WORDS | set(
+    "section box bar list item items block container wrapper wrap area slot inner outer link links button buttons icon icons form title header heading "
+    "top bottom left right primary secondary site page global user reader readers social fixed sticky small large no has is js c".split()
+)
+HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
+#: Elements whose text introduces what follows, even where all pages of a host repeat it.
+LABELS = HEADINGS | set("th dt caption figcaption legend summary".split())
 
 
 @dataclass(slots=True)
@@ -99,11 +107,15 @@ def parts_of(html: str) -> Iterator[tuple[str, str, str]]:
 
 @lru_cache(1 << 12)
 def read_tag(name: str, attributes: str) -> tuple[str, bool]:
-    """An element's token, and whether it is set aside."""
+    """An element's token, and whether it is set aside.
+
+    Ids of headings are often made from their text, so they say nothing here.
+    """
     named = sorted({(kind.lower(), (a or b or c).lower()) for kind, a, b, c in ATTRIBUTE.findall(attributes)} if attributes else ())
-    words = {word for _, value in named for word in re.split(r"[\s_-]+", value)}
+    names = {part for kind, value in named if kind != "id" or name not in HEADINGS for part in value.split()}
+    words = [set(re.split(r"[_\d-]+", part)) - {""} for part in names]
     token = name + "".join(f" {kind}={value}" for kind, value in named if kind != "id")
-    return token, name in ASIDE_TAGS or name not in ("html", "body") and bool(words & ASIDE_WORDS)
+    return token, name in ASIDE_TAGS or name not in ("html", "body") and any(own & ASIDE_WORDS and own <= ASIDE_WORDS | LAYOUT_WORDS for own in words)
 
 
 def element(name: str, attributes: str, stack: list[Element]) -> Element:
@@ -262,8 +274,16 @@ def template_blocks(tokens: list[str], texts: list[list[str]]) -> set[int]:
     return {i for found in valid for i in found}
 
 
+def introduces(stack: list[Element]) -> bool:
+    """Whether a block of text is a heading or label."""
+    return next((e.name in LABELS for e in reversed(stack) if e.name not in INLINE), False)
+
+
 def extract_text(html: str, place: str | None, texts: list[list[str]] | None) -> str:
-    """The text in the slots of the article's element; a page without the element is its own template."""
+    """The text in the slots of the article's element; a page without the element is its own template.
+
+    A heading or label of the template stays if it stands right before a slot's text.
+    """
     if not html:
         return ""
     page = [(stack, text) for kind, stack, text, _ in blocks(html) if kind == "text"]
@@ -278,7 +298,14 @@ def extract_text(html: str, place: str | None, texts: list[list[str]] | None) ->
             break
         place, texts = deduce([Tag(token, 1, n, n, *sums) for token, (n, *sums) in frame_counts(html).items()])
     known = template_blocks([text_token(owner_tokens(stack), text) for stack, text in article], texts) if texts else ()
-    return "\n\n".join(text for i, (_, text) in enumerate(article) if i not in known)
+    kept: list[str] = []
+    follows = False  # whether the block behind this one stays
+    for i in range(len(article) - 1, -1, -1):
+        stack, text = article[i]
+        follows = i not in known or follows and introduces(stack)
+        if follows:
+            kept.append(text)
+    return "\n\n".join(reversed(kept))
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

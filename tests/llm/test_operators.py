@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import random
 
 import numpy as np
 import pytest
+import tiktoken
+from tiktoken.load import load_tiktoken_bpe
 
 from streamlens.llm import conversations as chat
 from streamlens.llm import (
@@ -179,6 +182,25 @@ def test_text_that_all_pages_of_a_host_repeat_is_template(spark):
     assert copies == ["Title 1\n\nGet our letter\n\nText number 1 of this site, long enough\n\nCopied\n\nWritten by us"] * 4
 
 
+@pytest.mark.parametrize("around", ["<article>{}</article>", '<div class="c1">{}</div><div class="c2"><a href="/">Home</a></div>'])
+def test_repeated_headings_and_names_with_listed_words_stay(spark, around):
+    page = (
+        '<h1>Dish {0}</h1><h2>Ingredients</h2><ul><li>{0} eggs and {0} spoons of flour</ul><h2 id="social-impact">Method</h2>'
+        '<p class="share-price">Costs {0} in all<div class="related-work"><p>Stir it for {0} minutes, then wait</div>'
+        '<div class="comment-list"><p>no {0}</div><h2>Our letter</h2><p>Write to us</p>'
+    )
+    expected = "Dish {0}\n\nIngredients\n\n{0} eggs and {0} spoons of flour\n\nMethod\n\nCosts {0} in all\n\nStir it for {0} minutes, then wait"
+    pages = [f"<body><div class=menu><a href=/>Home</a></div>{around.format(page.format(i))}" for i in range(5)]
+    assert page_texts(spark, pages) == [expected.format(i) for i in range(5)]
+
+
+def test_repeated_rows_and_other_columns_of_pages(spark):
+    long = "<p>" + "word " * 200_000
+    rows = [(1, "http://a.test", long, "x", 1), (1, "http://a.test", long, "x", 1), (None, None, "<p>Text", None, None)]
+    frame = spark.createDataFrame(rows, "page_id long, url string, html string, host string, `a.b` int")
+    assert sorted(r.n_chars for r in extraction.extract_pages(spark, frame).collect()) == [4, 999_999, 999_999]
+
+
 def test_template_classes_are_in_order_and_nest():
     assert extraction.template_blocks(list("axbyc"), [["a", "b", "c"], ["x"]]) == {0, 1, 2, 4}
     assert extraction.template_blocks(list("bxa"), [["a", "b"]]) == set()
@@ -212,9 +234,19 @@ def test_word_order_counts_for_quality(spark):
     assert sum(r.kept == bool(r.doc_id % 2) for r in got) >= 76
 
 
-def test_token_digests_cover_offsets(spark, data_root):
-    rows = tokens.document_token_digests(spark, os.path.join(data_root, "sf0.001")).select("doc_id", "starts_xxhash64").collect()
-    assert len({r.starts_xxhash64 for r in rows}) > len(rows) / 2
+def test_token_digests_equal_those_of_another_library(spark, texts):
+    frame, rows = texts
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
+    plain = tiktoken.Encoding("plain", pat_str=tokens.SPLIT_PATTERN, mergeable_ranks=load_tiktoken_bpe(path), special_tokens={})
+    digest = lambda data: hashlib.sha256(data).hexdigest()
+    expected = []
+    for doc, text, *_ in rows:
+        ids = plain.encode_ordinary(text or "")
+        starts = np.array(plain.decode_with_offsets(ids)[1] if ids else [], "<i4")
+        expected.append((doc or 0, len(ids), digest(",".join(map(str, ids)).encode()), digest((text or "").encode()), digest(starts.tobytes())))
+    got = tokens.token_digests(frame, tokens.tokenizer_from_ranks(path)).collect()
+    assert sorted((row[0] or 0, *row[1:]) for row in got) == sorted(expected)
+    assert tokens.token_digests(frame.where("false"), tokens.tokenizer_from_ranks(path)).count() == 0
 
 
 def test_quality_counts(spark):
