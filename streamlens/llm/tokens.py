@@ -26,8 +26,8 @@ SPLIT_PATTERN = (
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 )
 CHUNK = re.compile(r"(?= \S)")
-#: Distinct chunks, and characters in them, that a task remembers before it starts anew: about 50 MB.
-REMEMBERED_CHUNKS, REMEMBERED_CHARS = 200_000, 4_000_000
+#: Distinct chunks, and characters in them, that a task remembers before it starts anew: about 150 MB.
+REMEMBERED_CHUNKS, REMEMBERED_CHARS = 600_000, 12_000_000
 
 
 def byte_characters() -> list[str]:
