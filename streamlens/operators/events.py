@@ -18,8 +18,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from streamlens.functions.parsing import json_field, json_type, millis_to_timestamp, parse_json
-from streamlens.functions.time import duration_micros
-from streamlens.operators.scan import blocked_scan
+from streamlens.functions.time import duration_micros, tumbling_start
+from streamlens.operators.keywords import with_stream_time
+from streamlens.operators.scan import blocked_scan, top_within
+from streamlens.sources.runs import RunFolder
 from streamlens.sources.tables import checkpoint_root, distinct_records
 
 UNKNOWN_REGION = "UNKNOWN"
@@ -262,6 +264,50 @@ def enrich_views(
     )
 
 
+def region_history(profiles: DataFrame, bucket: str = "1 day") -> DataFrame:
+    """``(user_key, valid_from, valid_to, region)``: which region each user had, from when until when.
+
+    Of a user's events at one moment the one with the largest offset counts.  A change holds
+    until the user's next event; a deletion ends it and has no row.  ``valid_to`` is null for
+    the last one.  The next event is carried backwards through ``bucket``-long pieces of time
+    that are scanned in parallel, whichever user they belong to.
+    """
+    last = F.max_by(F.struct("region", "is_delete"), "offset").alias("last")
+    moments = profiles.groupBy("user_key", "event_ts").agg(last)
+    back = -F.unix_micros("event_ts")
+    moments = moments.withColumns({"_back": back, "_bucket": F.floor(back / F.lit(duration_micros(bucket)))})
+    moments = RunFolder(profiles.sparkSession, "region-history").save(moments, "moments")  # read twice by the scan
+    scanned = blocked_scan(moments, ["user_key"], "_bucket", ["_back"], "event_ts", "valid_to", include_current=False)
+    return scanned.where(~F.col("last.is_delete")).select(
+        "user_key", F.col("event_ts").alias("valid_from"), "valid_to", F.col("last.region").alias("region")
+    )
+
+
+def top_pages(enriched: DataFrame, k: int = 10) -> DataFrame:
+    """``(region, rank, page, count)``: the ``k`` most viewed pages of each region; views without a page are left out."""
+    counts = enriched.where(F.col("page").isNotNull()).groupBy("region", "page").agg(F.count("*").alias("count"))
+    return top_within(counts, ["region"], [F.col("count").desc(), F.col("page")], k).select("region", "rank", "page", "count")
+
+
+def late_views(views: DataFrame, size: str = "7 seconds", slide: str = "1 second", grace: str | int = 0) -> DataFrame:
+    """Views that came too late for some of their hopping windows, and for how many: ``missed_windows``.
+
+    A view meets its partition's stream time, the largest event time at lower offsets, and misses
+    the windows whose end plus ``grace`` is at or before it.  Their ends are ``slide`` apart, so
+    the number follows from the first end without a row for each window.
+    """
+    size_us, slide_us, grace_us = (duration_micros(d) if d else 0 for d in (size, slide, grace))
+    timed = with_stream_time(views.select("partition", "offset", F.col("event_ts").alias("ts")))
+    since_start = F.pmod(F.unix_micros("ts"), F.lit(slide_us))  # of the latest window that holds the view
+    windows = F.floor((F.lit(size_us - 1) - since_start) / slide_us) + 1
+    first_end = F.unix_micros("ts") - since_start - (windows - 1) * slide_us + size_us
+    passed = F.floor((F.unix_micros("stream_time") - grace_us - first_end) / slide_us) + 1
+    missed = F.least(passed, windows).cast("long")
+    return timed.withColumn("missed_windows", missed).where("stream_time is not null and missed_windows > 0").select(
+        "partition", "offset", F.col("ts").alias("event_ts"), "stream_time", "missed_windows"
+    )
+
+
 def hopping_windows(ts: Column, size: str, slide: str) -> Column:
     """The ``window`` struct column of Spark's hopping windows: epoch-aligned, half-open."""
     return F.window(ts, f"{duration_micros(size)} microseconds", f"{duration_micros(slide)} microseconds")
@@ -270,13 +316,17 @@ def hopping_windows(ts: Column, size: str, slide: str) -> Column:
 def region_window_counts(enriched: DataFrame, size: str = "7 seconds", slide: str = "1 second") -> DataFrame:
     """``(window_start, window_end, region, count)``: views per region and hopping window of event time.
 
-    Each view falls in ``size / slide`` windows.  The count aggregates partially on the map
-    side, so the few regions never skew the shuffle.
+    Each view falls in ``size / slide`` windows.  Views are counted once, in panes of one
+    ``slide``, and a window adds up its panes; a ``size`` that isn't a multiple counts views directly.
+    Both steps aggregate partially on the map side, so the few regions never skew the shuffle.
     """
+    views, n = enriched.select("event_ts", "region", F.lit(1).alias("n")), F.sum("n").cast("long")
+    if duration_micros(size) % duration_micros(slide) == 0:
+        views = views.groupBy(tumbling_start(F.col("event_ts"), slide).alias("event_ts"), "region").agg(n.alias("n"))
     w = hopping_windows(F.col("event_ts"), size, slide)
     return (
-        enriched.groupBy(w.alias("window"), "region")
-        .agg(F.count(F.lit(1)).alias("count"))
+        views.groupBy(w.alias("window"), "region")
+        .agg(n.alias("count"))
         .select(F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"), "region", "count")
     )
 

@@ -13,6 +13,7 @@ results, and the window totals are summed with partial (map-side) aggregation.
 from __future__ import annotations
 
 import re
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -113,8 +114,10 @@ def collapse_copies(per_record: DataFrame, cols: list[str]) -> DataFrame:
     return per_record.groupBy(*RECORD_ID).agg(*[F.max(c).alias(c) for c in cols])
 
 
-def label_rows(window_totals: DataFrame, keyword: str = KEYWORD, other: str = OTHER_LABEL, size: str = "5 seconds") -> DataFrame:
-    """Turn ``(window_start, n_keyword, n_other)`` totals into ``(window_start, window_end, label, count)`` rows, dropping zeros."""
+def label_rows(
+    window_totals: DataFrame, keyword: str = KEYWORD, other: str = OTHER_LABEL, size: str = "5 seconds", by: Sequence[str] = ()
+) -> DataFrame:
+    """Turn ``(*by, window_start, n_keyword, n_other)`` totals into ``(*by, window_start, window_end, label, count)`` rows, dropping zeros."""
     pairs = F.explode(
         F.array(
             F.struct(F.lit(keyword).alias("label"), F.col("n_keyword").alias("count")),
@@ -122,8 +125,9 @@ def label_rows(window_totals: DataFrame, keyword: str = KEYWORD, other: str = OT
         )
     )
     return (
-        window_totals.select("window_start", pairs.alias("p"))
+        window_totals.select(*by, "window_start", pairs.alias("p"))
         .select(
+            *by,
             "window_start",
             F.timestamp_micros(F.unix_micros("window_start") + F.lit(duration_micros(size))).alias("window_end"),
             F.col("p.label").alias("label"),
@@ -140,18 +144,20 @@ def keyword_window_counts(
     match: str = "substring",
     keep_empty: bool = True,
     other: str = OTHER_LABEL,
+    by: Sequence[str] = (),
 ) -> DataFrame:
     """Tokens per label and tumbling window of record time, every record counted once.
 
-    Returns ``(window_start, window_end, label, count)``, one row per window and label that
-    has at least one token.
+    Returns ``(*by, window_start, window_end, label, count)``, one row per window and label that
+    has at least one token.  ``by`` may name parts of the record id: ``partition`` shows how
+    evenly the partitions advance.
     """
     per_record = record_keyword_counts(records, keyword, size, match, keep_empty)
     once = collapse_copies(per_record, ["window_start", "n_keyword", "n_other"])
-    totals = once.groupBy("window_start").agg(
+    totals = once.groupBy(*by, "window_start").agg(
         F.sum("n_keyword").alias("n_keyword"), F.sum("n_other").alias("n_other")
     )
-    return label_rows(totals, keyword, other, size)
+    return label_rows(totals, keyword, other, size, by)
 
 
 def with_stream_time(records: DataFrame, block_offsets: int = 1_000_000) -> DataFrame:

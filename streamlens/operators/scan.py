@@ -81,6 +81,16 @@ def blocked_scan(
     return joined.withColumn(out, result).drop("_in_block", "_carry")
 
 
+def top_within(df: DataFrame, by: Sequence[str], order: Sequence[Column], k: int, out: str = "rank") -> DataFrame:
+    """The first ``k`` rows of each group in a total ``order``, with their rank from 1.
+
+    For ``k`` up to ``spark.sql.optimizer.windowGroupLimitThreshold`` (1000) every task first
+    reduces each group to its own best ``k`` rows, so only those of a hot group meet in one task.
+    """
+    rank = F.row_number().over(Window.partitionBy(*by).orderBy(*order)).cast("long")
+    return df.withColumn(out, rank).where(F.col(out) <= k)
+
+
 def global_row_number(df: DataFrame, order: Sequence[str | Column], out: str = "rank") -> DataFrame:
     """Add ``out``: the 1-based position of each row in a total ``order``, without one task.
 

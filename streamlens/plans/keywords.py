@@ -29,6 +29,11 @@ def keyword_window_counts_exact(spark: SparkSession, tables_dir: str) -> DataFra
     return kw.keyword_window_counts(_lines(spark, tables_dir), KEYWORD, WINDOW, match="exact", keep_empty=False)
 
 
+def keyword_window_counts_by_partition(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The counts of ``keyword_window_counts`` for each topic partition, to see how evenly they advance."""
+    return kw.keyword_window_counts(_lines(spark, tables_dir), KEYWORD, WINDOW, by=["partition"])
+
+
 def label_keyword_exact(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every nonword token labelled as the keyword when equal to it, else as the catch-all."""
     toks = kw.tokenize(_lines(spark, tables_dir), "nonword")
@@ -115,6 +120,14 @@ SELECT make_timestamp(ws) AS window_start, make_timestamp(ws + 5000000) AS windo
 FROM t GROUP BY ALL
 """
 
+KEYWORD_WINDOW_COUNTS_BY_PARTITION_SQL = f"""
+WITH r AS ({_DISTINCT_LINES_SQL}),
+t AS (SELECT partition, {_WINDOW_US_SQL} AS ws, unnest({NONWORD_TOKENS_SQL}) AS term FROM r)
+SELECT partition, make_timestamp(ws) AS window_start, make_timestamp(ws + 5000000) AS window_end,
+       CASE WHEN contains(term, 'harry') THEN 'harry' ELSE 'temp' END AS label, count(*) AS count
+FROM t GROUP BY ALL
+"""
+
 KEYWORD_WINDOW_COUNTS_EXACT_SQL = f"""
 WITH r AS ({_DISTINCT_LINES_SQL}),
 t AS (SELECT {_WINDOW_US_SQL} AS ws, unnest({NONWORD_TOKENS_SQL}) AS term FROM r)

@@ -30,20 +30,20 @@ def sensor_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 # Reference SQL (DuckDB): a reading is an optional sign and ASCII digits within ASCII white space.
-_READING_SQL = (
+READING_SQL = (
     "CASE WHEN regexp_full_match(value, '[\\t\\n\\x0B\\f\\r ]*[+-]?[0-9]+[\\t\\n\\x0B\\f\\r ]*') "
     "THEN TRY_CAST(regexp_extract(value, '[+-]?[0-9]+') AS BIGINT) END"
 )
 
 PARSE_SENSOR_READINGS_SQL = f"""
 SELECT partition, "offset", ts, sensor, reading, reading IS NOT NULL AS valid
-FROM (SELECT DISTINCT partition, "offset", ts, key AS sensor, {_READING_SQL} AS reading FROM sensor_records)
+FROM (SELECT DISTINCT partition, "offset", ts, key AS sensor, {READING_SQL} AS reading FROM sensor_records)
 """
 
 _WINDOW_MAX_SQL = f"""
 SELECT sensor, make_timestamp(ws) AS window_start, make_timestamp(ws + 5000000) AS window_end,
        max(reading) AS max_reading
-FROM (SELECT key AS sensor, epoch_us(ts) // 5000000 * 5000000 AS ws, {_READING_SQL} AS reading
+FROM (SELECT key AS sensor, epoch_us(ts) // 5000000 * 5000000 AS ws, {READING_SQL} AS reading
       FROM sensor_records)
 WHERE reading IS NOT NULL GROUP BY sensor, ws
 """
@@ -53,6 +53,15 @@ SENSOR_ALERTS_SQL = f"SELECT * FROM ({_WINDOW_MAX_SQL}) WHERE max_reading > 40"
 
 SENSOR_MAX_MONITOR_SQL = f"""
 SELECT make_timestamp(ws) AS window_start, make_timestamp(ws + 5000000) AS window_end, max(reading) AS max_reading
-FROM (SELECT epoch_us(ts) // 5000000 * 5000000 AS ws, {_READING_SQL} AS reading FROM sensor_records)
+FROM (SELECT epoch_us(ts) // 5000000 * 5000000 AS ws, {READING_SQL} AS reading FROM sensor_records)
 WHERE reading IS NOT NULL GROUP BY ws
 """
+
+SENSOR_ALERTS_STREAM_SQL = f"""
+WITH r AS (SELECT DISTINCT partition, "offset", ts, key AS sensor, {READING_SQL} AS reading FROM sensor_records),
+timed AS (SELECT *, epoch_us(ts) // 5000000 * 5000000 AS ws, max(epoch_us(ts)) OVER () AS latest, max(epoch_us(ts)) OVER (
+            PARTITION BY partition ORDER BY "offset" ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS met FROM r)
+SELECT sensor, make_timestamp(ws) AS window_start, make_timestamp(ws + 5000000) AS window_end, max(reading) AS max_reading
+FROM timed WHERE ws + 5000000 <= latest AND (met IS NULL OR ws + 5000000 > met)
+GROUP BY sensor, ws HAVING max(reading) > 40
+"""

@@ -91,3 +91,42 @@ def test_hopping_counts_updates_and_peaks(spark):
         key = (r.window_start, r.region)
         finals[key] = max(finals.get(key, 0), r["count"])
     assert finals == {(r.window_start, r.region): r["count"] for r in counts}
+
+
+def test_region_history_with_ties_deletions_and_distant_events(spark):
+    day = 86_400
+    rows = [
+        _profile(0, "u1", 1, "asia"), _profile(1, "u1", 1, "europe"),  # one moment: the larger offset counts
+        _profile(2, "u1", 3 * day, None), _profile(3, "u1", 9 * day, "europe"), _profile(4, "u1", 9 * day + 1, "europe"),
+        _profile(5, "u2", 5, None), _profile(6, "u2", 4, "africa"),
+    ]
+    profiles, _ = ev.parse_profiles(spark.createDataFrame(rows + rows[:3], RECORD_SCHEMA))
+    seconds = lambda t: None if t is None else seconds_after_base(t)
+    got = {(r.user_key, seconds(r.valid_from), seconds(r.valid_to), r.region) for r in ev.region_history(profiles).collect()}
+    assert got == {
+        ("u1", 1, 3 * day, "europe"), ("u1", 9 * day, 9 * day + 1, "europe"), ("u1", 9 * day + 1, None, "europe"), ("u2", 4, 5, "africa"),
+    }
+
+
+def test_each_task_sends_only_its_best_pages_of_a_region(spark):
+    views = [(r, p) for r in ("asia", "UNKNOWN") for i, p in enumerate("abcd") for _ in range(5 - i // 2)] + [("asia", None)] * 9
+    top = ev.top_pages(spark.createDataFrame(views, "region string, page string"), k=3)
+    assert sorted(map(tuple, top.collect())) == [(r, i + 1, p, n) for r in ("UNKNOWN", "asia") for i, (p, n) in enumerate([("a", 5), ("b", 5), ("c", 4)])]
+    plan = top._jdf.queryExecution().toString()
+    assert "WindowGroupLimit" in plan and "Partial" in plan
+
+
+def test_missed_windows_of_late_views(spark):
+    times = [10.0, 20.4, 14.9, 13.2, 19.9, 12.0]
+    views = spark.createDataFrame([(0, i, at(t)) for i, t in enumerate(times)], "partition int, offset long, event_ts timestamp")
+    missed = lambda **options: {r.offset: r.missed_windows for r in ev.late_views(views, **options).collect()}
+    assert missed() == {2: 6, 3: 7, 4: 1, 5: 7}  # windows that end at 15 to 20, 14 to 20, 20, and 13 to 19
+    assert missed(grace="2 seconds") == {2: 4, 3: 5, 5: 6}
+    assert missed(size="7 seconds", slide="3 seconds") == {2: 2, 3: 2, 5: 3}  # ends: 16 and 19 twice, then 13, 16 and 19
+
+
+def test_panes_give_the_counts_of_hopping_windows(spark):
+    views = spark.createDataFrame([(at(t / 3), "r" if t % 4 else None) for t in range(100)], "event_ts timestamp, region string")
+    plain = views.groupBy(ev.hopping_windows(views.event_ts, "7 seconds", "1 second").alias("w"), "region").count()
+    expected = sorted(((r.w.start, r.region, r["count"]) for r in plain.collect()), key=str)
+    assert sorted(((r.window_start, r.region, r["count"]) for r in ev.region_window_counts(views).collect()), key=str) == expected
