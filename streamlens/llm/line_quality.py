@@ -17,9 +17,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .linear import fit_sigmoid, sigmoid
-from .storage import fold, labelled_sample, map_texts, read_table, text_slices, with_texts
+from .storage import RunFolder, fold, labelled_sample, map_texts, read_table, text_slices, with_texts
 
-#: Labelled documents to learn from at most, and lines of them; a quarter of the documents calibrates.
+#: Labelled documents to learn from at most, and lines of them all; a quarter of the documents calibrates.
+#: A document whose lines would exceed what is left of the limit is passed over.
 TRAINING_ROWS, TRAINING_LINES = 4000, 400_000
 CLEARING_ROUNDS = 2
 GOOD_FROM = 0.7
@@ -150,13 +151,17 @@ def train(documents: DataFrame, sample: DataFrame) -> LineField:
                 ["doc_id", "label", "features", "lengths"],
             )
 
-    rows = with_texts(documents, sample).select(F.col("doc_id").cast("long"), "label", "text").mapInArrow(
+    extracted = with_texts(documents, sample).select(F.col("doc_id").cast("long"), "label", "text").mapInArrow(
         extract, "doc_id long, label int, features binary, lengths binary"
-    ).withColumn("lines", F.length("lengths") / 8).where("lines between 1 and 5000").withColumn(
-        "calibrates", F.xxhash64("doc_id") % 4 == 0
-    ).orderBy(F.xxhash64("doc_id"), "features").collect()
-    total = np.cumsum([r.lines for r in rows])
-    rows = [r for r, lines in zip(rows, total) if lines <= TRAINING_LINES]
+    ).withColumn("lines", F.length("lengths") / 8).where("lines > 0").withColumn("calibrates", F.xxhash64("doc_id") % 4 == 0)
+    extracted = RunFolder(documents.sparkSession, "line-quality").save(extracted, "examples")
+    in_order = extracted.groupBy("doc_id").agg(F.sum("lines").alias("lines")).orderBy(F.xxhash64("doc_id"), "doc_id").collect()
+    chosen, left = [], TRAINING_LINES
+    for row in in_order:
+        if row.lines <= left:
+            chosen.append(row.doc_id)
+            left -= row.lines
+    rows = extracted.where(F.col("doc_id").isin(chosen)).orderBy(F.xxhash64("doc_id"), "features").collect()
 
     def flat(chosen: list) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         features = np.concatenate([np.frombuffer(r.features, np.float32).reshape(-1, OWN_FEATURES) for r in chosen]).astype(float)

@@ -1,7 +1,8 @@
 """Packing tokenized documents into training sequences of a fixed length.
 
 Each task fits its own pieces best-fit; sequences that come out nearly full are done, and
-the others travel on as items of their own, eight tasks' worth into one, until one task is left.
+the others travel on as items of their own, to fewer tasks each time, until one task is left or
+they no longer fit together.
 """
 
 from __future__ import annotations
@@ -22,8 +23,10 @@ from .tokens import RankEncoder, tokenizer_from_json
 SEPARATOR_ID = 2
 #: A sequence with at most this share of free room is done.
 FREE_SHARE = 0.004
-#: Tasks whose open sequences meet in one, open sequences a task hands on at most, pieces fitted at a time.
-FAN_IN, HANDED_ON, BLOCK = 8, 10_000, 500_000
+#: Open sequences that a task takes in, and pieces fitted at a time.
+TAKEN_IN, BLOCK = 80_000, 500_000
+#: Another round is worth it if the last one left at most this share of the sequences.
+LEAST_GAIN = 0.99
 
 PIECE = "doc_id long, piece int, start long, length long, ids_crc32 long"
 SEQUENCE = f"filled int, open boolean, pieces array<struct<{PIECE.replace(' ', ':')}>>".replace(",:", ",")
@@ -78,17 +81,15 @@ def best_fit(sizes: list[int], length: int) -> list[list[int]]:
     return [group for groups in by_room.values() for group in groups]
 
 
-def _fit(length: int, handed_on: int):
+def _fit(length: int):
     """Fit items (sequences so far, with their pieces) and say which results stay open."""
 
     def fit(filled: list[int], pieces: list[list]) -> pd.DataFrame:
         groups = best_fit(filled, length)
         totals = [sum(filled[i] for i in group) for group in groups]
-        order = sorted(range(len(groups)), key=totals.__getitem__)
-        still_open = {g for g in order[:handed_on] if length - totals[g] > FREE_SHARE * length}
         return pd.DataFrame({
             "filled": totals,
-            "open": [g in still_open for g in range(len(groups))],
+            "open": [length - total > FREE_SHARE * length for total in totals],
             "pieces": [[piece for i in group for piece in pieces[i]] for group in groups],
         })
 
@@ -98,10 +99,10 @@ def _fit(length: int, handed_on: int):
 def pack(pieces: DataFrame, folder: RunFolder, length: int = 1024) -> DataFrame:
     """Place every piece: its columns, ``sequence_id`` and the ``offset`` in that sequence.
 
-    The number of open sequences that a task takes in is bounded by ``FAN_IN * HANDED_ON``,
-    whatever the input: beyond it a task closes its fullest ones as they are.
+    A task takes in about ``TAKEN_IN`` open sequences, whatever the input; more of them go to
+    more tasks, and meet others in the next round.
     """
-    fit = _fit(length, HANDED_ON)
+    fit = _fit(length)
 
     def first(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         waiting: list[tuple] = []
@@ -120,13 +121,13 @@ def pack(pieces: DataFrame, folder: RunFolder, length: int = 1024) -> DataFrame:
 
     levels = [folder.save(pieces.mapInPandas(first, SEQUENCE), "sequences-0")]
     left = levels[0].where("open").count()
-    tasks = -(-left // (FAN_IN * HANDED_ON))
     while left:
+        tasks = -(-left // TAKEN_IN)
         merged = levels[-1].where("open").repartition(tasks).mapInPandas(again, SEQUENCE)
         levels.append(folder.save(merged, f"sequences-{len(levels)}"))
-        if tasks == 1:
+        before, (after, left) = left, levels[-1].agg(F.count("*"), F.count_if("open")).first()
+        if tasks == 1 or after > LEAST_GAIN * before:
             break
-        tasks = -(-tasks // FAN_IN)
     done = levels[-1]
     for level in levels[:-1]:
         done = done.unionByName(level.where("not open"))

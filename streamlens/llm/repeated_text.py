@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from .shingles import mix
-from .storage import RunFolder, read_table, text_slices
+from .storage import RunFolder, columns_of, read_table, text_slices
 
 LENGTH, DIGIT = 50, 24
 #: Text per group of the first radix digit.
@@ -260,7 +260,7 @@ def remove_repeats(spark: SparkSession, documents: DataFrame, whole_characters:
 
     folder.free_shuffles()
     found = by_run.join(by_window.select("doc_id", F.col("repeated").alias("windows")), "doc_id", "left")
-    rows = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.struct(*documents.drop("text").columns).alias("row"))
+    rows = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.struct(*columns_of(documents.drop("text"))).alias("row"))
     result = T.StructType([T.StructField("row", rows.schema["row"].dataType)])
     for name in ("n_bytes", "n_removed", "n_spans"):
         result = result.add(name, "long")

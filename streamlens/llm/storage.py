@@ -7,7 +7,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -15,13 +15,18 @@ from ..sources.runs import RunFolder
 from ..sources.tables import table_path
 
 
-__all__ = ["RunFolder", "fold", "labelled_sample", "map_texts", "read_table", "text_slices", "with_texts"]
+__all__ = ["RunFolder", "columns_of", "fold", "labelled_sample", "map_texts", "read_table", "text_slices", "with_texts"]
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
+def columns_of(df: DataFrame) -> list[Column]:
+    """All columns, whatever dots or quotes their names have."""
+    return [F.col(f"`{name.replace('`', '``')}`") for name in df.columns]
+
+
 def labelled_sample(labels: DataFrame, label: str, rows: int, keep=None) -> DataFrame:
     """``doc_id`` and ``label`` of at most ``rows`` documents, the same ones on every run.
 
@@ -68,7 +73,7 @@ def map_texts(documents: DataFrame, make: Callable[[], Callable[[list], list]],
     each of ``columns``.  ``carry`` adds the whole input row as the column ``document``.
     """
     schema = T.StructType([T.StructField("doc_id", T.LongType()), *T.StructType.fromDDL(columns)])
-    rows = documents.select(F.col("doc_id").cast("long"), "text", F.struct(*documents.columns).alias("document"))
+    rows = documents.select(F.col("doc_id").cast("long"), "text", F.struct(*columns_of(documents)).alias("document"))
     if carry:
         schema = schema.add("document", rows.schema["document"].dataType)
     kept = ["doc_id", *["document"] * carry]
