@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streamlens.llm import line_quality, near_duplicates, packing, quality_rules, repeated_text
-from streamlens.llm.storage import RunFolder, read_table
+from streamlens.llm.storage import RunFolder, columns_of, read_table
 
 
 def keep_by_rules(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -29,9 +29,9 @@ def keep_good_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Da
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """One document of each near-duplicate group, and one of rows that repeat as a whole."""
+    """One document of each near-duplicate group; rows that share an id stay or go together."""
     groups = near_duplicates.near_duplicate_groups(spark, docs)
-    return docs.join(groups.where("not kept").select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns).distinct()
+    return docs.join(groups.where("not kept").select("doc_id").distinct(), "doc_id", "left_anti").select(*columns_of(docs))
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
