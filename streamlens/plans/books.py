@@ -59,13 +59,15 @@ def split_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return pg.split_pages(_book(spark, tables_dir))
 
 
-def clean_page_publisher(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every delimiter piece cleaned of case, punctuation and stop words, keyed by page number."""
-    stop = stop_word_list(spark, tables_dir)
+def clean_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``(source_id, page, value)``: every delimiter piece cleaned of case, punctuation and stop words."""
     pieces = pg.split_pages(_book(spark, tables_dir), drop_tail=False)
-    records = pieces.select(
-        "source_id", "page", F.col("page").cast("string").alias("key"), pg.clean_text(F.col("text"), stop).alias("value")
-    )
+    return pieces.select("source_id", "page", pg.clean_text(F.col("text"), stop_word_list(spark, tables_dir)).alias("value"))
+
+
+def clean_page_publisher(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The cleaned pages as records keyed by page number."""
+    records = clean_pages(spark, tables_dir).select("source_id", "page", F.col("page").cast("string").alias("key"), "value")
     path = write_records(records, work_dir(spark, "clean-pages"), order=["source_id", "page"])
     return read_records(spark, path)
 
@@ -152,3 +154,13 @@ IMPORTANT_WORDS_BATCH_SQL = f"""
 SELECT *, row_number() OVER (ORDER BY round(tfidf, 9) DESC, source_id, page) AS rank
 FROM ({_BEST_SQL.format(docs=f"SELECT source_id, page, line AS text FROM ({_PAGED_LINES_SQL})")})
 """
+
+IMPORTANT_WORDS_PUBLISHED_BOOKS_SQL = f"""
+WITH tf AS (SELECT source_id, page, term, count(*) AS tf
+            FROM (SELECT source_id, page, unnest(string_split(value, ' ')) AS term FROM ({CLEAN_PAGE_PUBLISHER_SQL}))
+            WHERE term <> '' GROUP BY ALL),
+scored AS (SELECT source_id, page, term, tf * log10(347 / count(*) OVER (PARTITION BY source_id, term)) AS tfidf FROM tf),
+best AS (SELECT * FROM scored QUALIFY row_number() OVER (PARTITION BY source_id, page ORDER BY round(tfidf, 9) DESC, term) = 1)
+SELECT source_id, page, term, tfidf, row_number() OVER (PARTITION BY source_id ORDER BY round(tfidf, 9) DESC, page) AS rank
+FROM best QUALIFY rank <= 400
+"""

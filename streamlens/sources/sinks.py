@@ -10,6 +10,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from streamlens.streaming.sources import run_available
+
 
 def write_records(df: DataFrame, path: str, order: Sequence[str] = ()) -> str:
     """Write records to ``path`` as Parquet and return the path.
@@ -30,6 +32,24 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def publish_records(records: DataFrame, topic: str, name: str) -> str:
+    """Add records to the folder ``topic``, which streams can follow, and return its path.
+
+    Spark's file sink lists the files of each finished write in the folder, and a stream that
+    reads the folder takes listed files only, so it never sees an unfinished one.  Publishing
+    under a ``name`` that is already listed adds nothing, so a job can simply be run again.
+    """
+    spark, staged = records.sparkSession, f"{topic}-staged"
+    ready, unfinished = (spark._jvm.org.apache.hadoop.fs.Path(f"{staged}/{prefix}{name}") for prefix in ("", "_"))
+    files = ready.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not files.exists(ready):
+        write_records(records, unfinished.toString())
+        files.rename(unfinished, ready)
+    stream = spark.readStream.schema(records.schema).parquet(f"{staged}/[!_]*")
+    run_available(stream.writeStream.format("parquet").option("path", topic).option("checkpointLocation", f"{topic}-published"))
+    return topic
+
+
 def write_kafka(df: DataFrame, bootstrap_servers: str, topic: str) -> None:
     """Publish ``key`` and ``value`` columns to a Kafka topic (needs the Spark Kafka connector)."""
     (
