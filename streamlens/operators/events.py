@@ -289,6 +289,44 @@ def top_pages(enriched: DataFrame, k: int = 10) -> DataFrame:
     return top_within(counts, ["region"], [F.col("count").desc(), F.col("page")], k).select("region", "rank", "page", "count")
 
 
+def user_visits(views: DataFrame, gap: str = "30 minutes") -> DataFrame:
+    """``(user_key, visit_start, visit_end, views, entry_page, exit_page)``: each user's views in visits.
+
+    A view ``gap`` or more after the user's previous one (by event time, partition, offset) starts
+    a new visit.  Views within the same ``gap``-long piece of time always share a visit, so they are
+    first summed up by user and piece, partially on the map side.  Only these sums are put in order,
+    and a user has no more of them than the time span has pieces, however many views they made.
+    """
+    gap_us = duration_micros(gap)
+    if gap_us == 0:
+        raise ValueError("the gap between visits must be longer than zero")
+    at, order = F.col("event_ts"), F.struct("event_ts", "partition", "offset")
+    piece = F.floor(F.unix_micros(at) / F.lit(gap_us)).alias("piece")
+    pieces = views.groupBy("user_key", piece).agg(
+        F.min(at).alias("start"), F.max(at).alias("end"), F.count("*").alias("n"),
+        F.min_by("page", order).alias("entry"), F.max_by("page", order).alias("exit"),
+    )
+    by_time = Window.partitionBy("user_key").orderBy("piece")
+    since_last = F.unix_micros("start") - F.unix_micros(F.lag("end").over(by_time))
+    pieces = pieces.withColumn("opens", F.coalesce(since_last >= gap_us, F.lit(True)).cast("int"))
+    visits = pieces.withColumn("visit", F.sum("opens").over(by_time)).groupBy("user_key", "visit")
+    return visits.agg(
+        F.min("start").alias("visit_start"), F.max("end").alias("visit_end"), F.sum("n").alias("views"),
+        F.min_by("entry", "piece").alias("entry_page"), F.max_by("exit", "piece").alias("exit_page"),
+    ).drop("visit")
+
+
+def audience(enriched: DataFrame) -> DataFrame:
+    """``(day, region, views, visitors)`` per UTC day and region, with totals where one or both are null.
+
+    ``visitors`` is exact.  Views are first counted by day, region and user, so the four levels of
+    totals repeat a user's sums and not their views, and no level gathers its users in one task.
+    """
+    day = F.date_from_unix_date(F.floor(F.unix_micros("event_ts") / F.lit(duration_micros("1 day"))).cast("int"))
+    per_user = enriched.groupBy(day.alias("day"), "region", "user_key").agg(F.count("*").alias("n"))
+    return per_user.cube("day", "region").agg(F.sum("n").alias("views"), F.count_distinct("user_key").alias("visitors"))
+
+
 def late_views(views: DataFrame, size: str = "7 seconds", slide: str = "1 second", grace: str | int = 0) -> DataFrame:
     """Views that came too late for some of their hopping windows, and for how many: ``missed_windows``.
 

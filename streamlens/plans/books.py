@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from streamlens.operators import pages as pg
 from streamlens.operators import tfidf as tf
 from streamlens.operators.scan import global_row_number
+from streamlens.sources.runs import RunFolder
 from streamlens.sources.sinks import read_records, write_records
 from streamlens.sources.tables import read_table, work_dir
 
@@ -72,28 +73,49 @@ def clean_page_publisher(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_records(spark, path)
 
 
+PAGE = ["source_id", "page"]
+
+
+def _page_terms(spark: SparkSession, tables_dir: str, parts: DataFrame, text: str) -> tuple[DataFrame, int]:
+    """``(source_id, page, term, tf)`` without stop words, and the number of pages, empty ones included.
+
+    ``parts`` are pieces of pages.  A piece without words leaves a row without a term, so one
+    written table, made in one pass over the lines, gives both.
+    """
+    words = pg.clean_words(F.col(text), stop_word_list(spark, tables_dir))
+    words = F.when(F.size(words) > 0, words).otherwise(F.array(F.lit(None).cast("string")))
+    counts = RunFolder(spark, "page-terms").save(tf.term_frequency(parts, PAGE, terms=words), "terms")
+    return counts.where("term is not null"), counts.select(*PAGE).distinct().count()
+
+
 def important_words_by_delimiter(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each delimiter piece's best cleaned word by TF-IDF."""
-    stop = stop_word_list(spark, tables_dir)
-    doc = ["source_id", "page"]
-    # Clustering by page once lets the term count and the best-term pick run without a shuffle.
-    segs = pg.delimiter_segments(_book(spark, tables_dir)).where(~F.col("is_last")).repartition(*doc)
-    terms = tf.term_frequency(segs, doc, terms=pg.clean_words(F.col("segment"), stop))
-    n = segs.select(*doc).distinct().count()
-    return tf.best_terms(tf.score(terms, doc, n), doc)
+    segments = pg.delimiter_segments(_book(spark, tables_dir)).where(~F.col("is_last"))
+    terms, n = _page_terms(spark, tables_dir, segments, "segment")
+    return tf.best_terms(tf.score(terms, PAGE, n, materialize=False), PAGE)
 
 
 def important_words_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each footer-delimited page's best cleaned word by TF-IDF, all pages ranked by it."""
-    stop = stop_word_list(spark, tables_dir)
-    doc = ["source_id", "page"]
-    paged = pg.assign_pages(_book(spark, tables_dir)).repartition(*doc)
-    terms = tf.term_frequency(paged, doc, terms=pg.clean_words(F.col("line"), stop))
-    n = paged.select(*doc).distinct().count()
-    best = tf.best_terms(tf.score(terms, doc, n), doc)
+    terms, n = _page_terms(spark, tables_dir, pg.assign_pages(_book(spark, tables_dir)), "line")
+    best = tf.best_terms(tf.score(terms, PAGE, n, materialize=False), PAGE)
     return global_row_number(best, [tf.rounded().desc(), F.col("source_id"), F.col("page")], "rank")
 
 
+def book_index(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The back-of-the-book index of each book: its pages' most characteristic words and where they occur.
+
+    ``pages`` lists every page of the book with the word, ``main_page`` the one that has it most often.
+    """
+    terms, n = _page_terms(spark, tables_dir, pg.assign_pages(_book(spark, tables_dir)), "line")
+    best = tf.best_terms(tf.score(terms, PAGE, n, materialize=False), PAGE)
+    entries = terms.join(best.select("source_id", "term").distinct(), ["source_id", "term"], "left_semi")
+    return entries.groupBy("source_id", "term").agg(
+        F.sort_array(F.collect_list("page")).alias("pages"),
+        F.max_by("page", F.struct("tf", -F.col("page"))).alias("main_page"),
+    )
+
+
 # Reference SQL (DuckDB), built on whole book strings.
 _CLEAN_LINES_SQL = "SELECT source_id, line_no, regexp_replace(line, '\\r$', '') AS line FROM book_lines"
 
@@ -136,17 +158,17 @@ SELECT source_id, page, page::VARCHAR AS key,
 FROM ({_PIECES_SQL}), (SELECT list(word) AS words FROM stop_words) sw
 """
 
-_BEST_SQL = """
+_SCORES_SQL = """
 WITH d AS ({docs}),
 n AS (SELECT count(*) AS n FROM (SELECT DISTINCT source_id, page FROM d)),
 t AS (SELECT source_id, page, unnest(regexp_extract_all(lower(text), '[\\p{{L}}\\p{{N}}_]+')) AS term FROM d),
 tf AS (SELECT source_id, page, term, count(*) AS tf FROM t
        WHERE term NOT IN (SELECT word FROM stop_words) GROUP BY ALL),
 df AS (SELECT term, count(*) AS df FROM tf GROUP BY term),
-s AS (SELECT source_id, page, term, tf * log10(n.n / df) AS tfidf FROM tf JOIN df USING (term), n)
-SELECT source_id, page, term, tfidf FROM s
-QUALIFY row_number() OVER (PARTITION BY source_id, page ORDER BY round(tfidf, 9) DESC, term) = 1
+s AS (SELECT source_id, page, term, tf * log10(n.n / df) AS tfidf FROM tf JOIN df USING (term), n),
+best AS (SELECT * FROM s QUALIFY row_number() OVER (PARTITION BY source_id, page ORDER BY round(tfidf, 9) DESC, term) = 1)
 """
+_BEST_SQL = _SCORES_SQL + "SELECT source_id, page, term, tfidf FROM best"
 
 IMPORTANT_WORDS_BY_DELIMITER_SQL = _BEST_SQL.format(docs=SPLIT_PAGES_SQL)
 
@@ -155,6 +177,12 @@ SELECT *, row_number() OVER (ORDER BY round(tfidf, 9) DESC, source_id, page) AS
 FROM ({_BEST_SQL.format(docs=f"SELECT source_id, page, line AS text FROM ({_PAGED_LINES_SQL})")})
 """
 
+BOOK_INDEX_SQL = f"""
+{_SCORES_SQL.format(docs=f"SELECT source_id, page, line AS text FROM ({_PAGED_LINES_SQL})")}
+SELECT source_id, term, list(page ORDER BY page) AS pages, first(page ORDER BY tf DESC, page) AS main_page
+FROM tf SEMI JOIN best USING (source_id, term) GROUP BY source_id, term
+"""
+
 IMPORTANT_WORDS_PUBLISHED_BOOKS_SQL = f"""
 WITH tf AS (SELECT source_id, page, term, count(*) AS tf
             FROM (SELECT source_id, page, unnest(string_split(value, ' ')) AS term FROM ({CLEAN_PAGE_PUBLISHER_SQL}))

@@ -10,6 +10,7 @@ from streamlens.sources.tables import read_table, work_dir
 
 WINDOW = "5 seconds"
 ALERT_ABOVE = 40
+LONGEST_SILENCE = "30 minutes"
 
 
 def parse_sensor_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -29,6 +30,11 @@ def sensor_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sensors.window_max(read_table(spark, tables_dir, "sensor_records"), WINDOW, keys=["sensor"], above=ALERT_ABOVE)
 
 
+def sensor_outages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Periods in which a sensor sent no valid reading for over 30 minutes."""
+    return sensors.outages(read_table(spark, tables_dir, "sensor_records"), LONGEST_SILENCE)
+
+
 # Reference SQL (DuckDB): a reading is an optional sign and ASCII digits within ASCII white space.
 READING_SQL = (
     "CASE WHEN regexp_full_match(value, '[\\t\\n\\x0B\\f\\r ]*[+-]?[0-9]+[\\t\\n\\x0B\\f\\r ]*') "
@@ -65,3 +71,15 @@ SELECT sensor, make_timestamp(ws) AS window_start, make_timestamp(ws + 5000000)
 FROM timed WHERE ws + 5000000 <= latest AND (met IS NULL OR ws + 5000000 > met)
 GROUP BY sensor, ws HAVING max(reading) > 40
 """
+
+SENSOR_OUTAGES_SQL = f"""
+WITH parsed AS ({PARSE_SENSOR_READINGS_SQL}),
+silences AS (SELECT sensor, ts AS silent_from, lead(ts) OVER (PARTITION BY sensor ORDER BY ts) AS silent_until
+             FROM parsed WHERE valid AND sensor IS NOT NULL),
+long AS (SELECT * FROM silences
+         WHERE coalesce(silent_until, (SELECT max(ts) FROM parsed)) - silent_from > INTERVAL 30 MINUTES)
+SELECT long.*, count(bad.ts) AS malformed
+FROM long LEFT JOIN (SELECT sensor, ts FROM parsed WHERE NOT valid) bad
+  ON bad.sensor = long.sensor AND bad.ts > silent_from AND (silent_until IS NULL OR bad.ts < silent_until)
+GROUP BY ALL
+"""

@@ -66,6 +66,13 @@ def rank_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return top.select("rank", "doc_id", "term", "tfidf")
 
 
+def related_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every page the five pages most like it in wording."""
+    docs = tf.record_documents(_pages(spark, tables_dir))
+    n = tf.count_documents(docs, ["doc_id"])
+    return tf.related_documents(tf.tfidf(docs, n_docs=n), n)
+
+
 def window_record_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Page records (not distinct pages) per 30-second window."""
     recs = _pages(spark, tables_dir)

@@ -35,6 +35,8 @@ def _normal_column(col: pa.ChunkedArray) -> list:
         return col.to_pylist()
     if pa.types.is_large_binary(t) or pa.types.is_binary(t):
         return [None if v is None else bytes(v) for v in col.to_pylist()]
+    if pa.types.is_list(t) or pa.types.is_large_list(t):
+        return [None if v is None else tuple(v) for v in col.to_pylist()]
     return col.to_pylist()
 
 

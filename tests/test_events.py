@@ -130,3 +130,36 @@ def test_panes_give_the_counts_of_hopping_windows(spark):
     plain = views.groupBy(ev.hopping_windows(views.event_ts, "7 seconds", "1 second").alias("w"), "region").count()
     expected = sorted(((r.w.start, r.region, r["count"]) for r in plain.collect()), key=str)
     assert sorted(((r.window_start, r.region, r["count"]) for r in ev.region_window_counts(views).collect()), key=str) == expected
+
+
+ENRICHED = "user_key string, event_ts timestamp, partition int, offset long, page string, region string"
+
+
+def test_visits_end_after_the_gap(spark):
+    minute = 60
+    rows = [
+        ("a", at(0), 0, 5, "in", "x"), ("a", at(29 * minute), 0, 4, "b", "x"), ("a", at(58 * minute), 0, 3, None, "x"),
+        ("a", at(88 * minute), 0, 2, "late", "x"),  # exactly 30 minutes later: a new visit
+        ("a", at(88 * minute), 0, 9, "out", "x"), ("A", at(1), 0, 1, "p", "x"),
+    ]
+    visits = ev.user_visits(spark.createDataFrame(rows, ENRICHED)).collect()
+    found = {
+        (v.user_key, seconds_after_base(v.visit_start) / 60, seconds_after_base(v.visit_end) / 60, v.views, v.entry_page, v.exit_page)
+        for v in visits
+    }
+    assert found == {("a", 0, 58, 3, "in", None), ("a", 88, 88, 2, "late", "out"), ("A", 1 / 60, 1 / 60, 1, "p", "p")}
+
+
+def test_visitors_count_once_in_each_total(spark):
+    day = 86_400
+    rows = [
+        ("a", at(0), 0, 1, "p", "asia"), ("a", at(1), 0, 2, "p", "europe"), ("a", at(day), 0, 3, "p", "asia"),
+        ("b", at(day - 1), 0, 4, "p", "asia"),
+    ]
+    report = ev.audience(spark.createDataFrame(rows, ENRICHED))
+    found = {(r.day and r.day.day, r.region): (r.views, r.visitors) for r in report.collect()}
+    assert found == {
+        (1, "asia"): (2, 2), (1, "europe"): (1, 1), (2, "asia"): (1, 1),
+        (1, None): (3, 2), (2, None): (1, 1), (None, "asia"): (3, 2), (None, "europe"): (1, 1), (None, None): (4, 2),
+    }
+    assert ev.audience(spark.createDataFrame([], ENRICHED)).count() == 0

@@ -62,3 +62,20 @@ def test_result_readers(spark):
     assert [tuple(r) for r in peaks] == [("asia", 300)]
     sensor = [r.max_reading for r in results.sensor_max_results(df).orderBy("offset").collect()]
     assert sensor == [300, -1, None]
+
+
+def test_outages_between_valid_readings(spark):
+    minute = 60
+    times = [  # minutes, sensor, value
+        (0, "a", "1"), (30, "a", "2"), (35, "a", "bad"), (45, "a", None), (61, "a", "3"), (61, "a", "bad"),
+        (62, "a", "bad"), (200, "a", "x"), (300, "a", "4"), (299, "b", "5"), (0, "c", "bad"), (100, None, "6"), (330, None, "bad"),
+    ]
+    rows = [(0, i, at(t * minute), sensor, value) for i, (t, sensor, value) in enumerate(times)]
+    rows.append(rows[7])  # repeated delivery
+    found = {
+        (r.sensor, seconds_after_base(r.silent_from) / 60, r.silent_until and seconds_after_base(r.silent_until) / 60, r.malformed)
+        for r in sensors.outages(spark.createDataFrame(rows, RECORD_SCHEMA)).collect()
+    }
+    # a is silent for exactly 30 minutes at first and at last, which is no outage
+    assert found == {("a", 30, 61, 2), ("a", 61, 300, 2), ("b", 299, None, 0)}
+    assert sensors.outages(spark.createDataFrame([], RECORD_SCHEMA)).count() == 0

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import math
+import random
+from collections import Counter
 
 from pyspark.sql import functions as F
 
@@ -60,3 +62,30 @@ def test_global_row_number_is_consecutive(spark):
     ranked = global_row_number(df, [F.col("v").desc(), F.col("id")], "rank").collect()
     assert sorted(r.rank for r in ranked) == list(range(1, 5001))
     assert all(r.rank == 5000 - r.v for r in ranked)
+
+
+def test_related_documents_against_all_pairs(spark):
+    rng = random.Random(5)
+    common, rare = [f"w{i}" for i in range(40)], [f"r{i}" for i in range(600)]
+    texts = {f"d{i:03}": rng.choices(common, k=30) + rng.choices(rare, k=20) for i in range(150)}
+    texts |= {"copy": texts["d000"], "alone": ["nobody", "else"], "empty": []}
+    docs = spark.createDataFrame([(d, " ".join(words)) for d, words in texts.items()], "doc_id string, text string")
+    n = len(texts)
+
+    df = Counter(word for words in texts.values() for word in set(words))
+    vectors = {d: {w: times * math.log10(n / df[w]) for w, times in Counter(words).items()} for d, words in texts.items()}
+    length = {d: math.sqrt(sum(x * x for x in v.values())) for d, v in vectors.items()}
+
+    def cosine(a, b):
+        dot = sum(x * vectors[b].get(w, 0.0) for w, x in vectors[a].items())
+        return dot / (length[a] * length[b]) if dot else 0.0
+
+    best = sum(sum(sorted((cosine(a, b) for b in texts if b != a), reverse=True)[:5]) for a in texts)
+    scores = tf.tfidf(docs, n_docs=n)
+    for settings in ({}, {"strongest": 20}, {"hot_rows": 10}):
+        rows = tf.related_documents(scores, n, **settings).collect()
+        assert len({(r.doc_id, r.related_id) for r in rows}) == len(rows)
+        assert max(Counter(r.doc_id for r in rows).values()) == 5
+        assert all(r.doc_id != r.related_id and abs(r.similarity - cosine(r.doc_id, r.related_id)) < 1e-9 for r in rows)
+        assert sum(r.similarity for r in rows) >= 0.95 * best
+        assert not {"alone", "empty"} & {r.doc_id for r in rows}
