@@ -22,7 +22,7 @@ from streamlens.functions.time import duration_micros, tumbling_start
 from streamlens.operators.keywords import with_stream_time
 from streamlens.operators.scan import blocked_scan, top_within
 from streamlens.sources.runs import RunFolder
-from streamlens.sources.tables import checkpoint_root, distinct_records
+from streamlens.sources.tables import distinct_records
 
 UNKNOWN_REGION = "UNKNOWN"
 VIEW_TAG = "pv"
@@ -120,10 +120,9 @@ def _profile_fields(records: DataFrame, tag: str) -> DataFrame:
 
 
 def _split_once(parsed: DataFrame) -> DataFrame:
-    """Checkpoint parsed records, payloads kept only for rejects, so both outputs read one parse."""
-    checkpoint_root(parsed.sparkSession)
+    """Write parsed records, payloads kept only for rejects, so both outputs read one parse."""
     slim = parsed.withColumn("value", F.when(~F.col("_valid"), F.col("value")))
-    return slim.checkpoint(eager=True)
+    return RunFolder(parsed.sparkSession, "parsed").write(slim, "records")
 
 
 def _after_parse(parsed: DataFrame, dedupe: bool) -> DataFrame:
@@ -149,7 +148,7 @@ def parse_views(
     strings, JSON null or absent.  Returns ``(views, rejects)``; views have one row per
     record, columns ``VIEW_COLUMNS``.  Rejects keep the raw record.  Without ``dedupe``
     (for streams, which drop copies in their state) every delivered row is returned.  With
-    ``materialize`` the parse is checkpointed once so that both outputs can be written.
+    ``materialize`` the parse is written once so that both outputs can be written.
     """
     parsed = _after_parse(_view_fields(records, tag), dedupe)
     if materialize:
@@ -243,10 +242,9 @@ def enrich_views(
     )
     merged = v.unionByName(p).withColumn("_bucket", F.floor(F.unix_micros("event_ts") / F.lit(bucket_us)))
     if checkpoint:
-        # The scan reads its input twice; a checkpoint in the session's checkpoint folder
-        # keeps the payload parsing and de-duplication to one pass.
-        checkpoint_root(merged.sparkSession)
-        merged = merged.checkpoint(eager=True)
+        # The scan reads its input twice; a written table keeps the payload parsing and
+        # de-duplication to one pass.
+        merged = RunFolder(merged.sparkSession, "views-and-profiles").write(merged, "merged")
     scanned = blocked_scan(
         merged,
         keys=["user_key"],
@@ -276,7 +274,7 @@ def region_history(profiles: DataFrame, bucket: str = "1 day") -> DataFrame:
     moments = profiles.groupBy("user_key", "event_ts").agg(last)
     back = -F.unix_micros("event_ts")
     moments = moments.withColumns({"_back": back, "_bucket": F.floor(back / F.lit(duration_micros(bucket)))})
-    moments = RunFolder(profiles.sparkSession, "region-history").save(moments, "moments")  # read twice by the scan
+    moments = RunFolder(profiles.sparkSession, "region-history").write(moments, "moments")  # read twice by the scan
     scanned = blocked_scan(moments, ["user_key"], "_bucket", ["_back"], "event_ts", "valid_to", include_current=False)
     return scanned.where(~F.col("last.is_delete")).select(
         "user_key", F.col("event_ts").alias("valid_from"), "valid_to", F.col("last.region").alias("region")

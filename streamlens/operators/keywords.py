@@ -21,7 +21,8 @@ from pyspark.sql import functions as F
 from streamlens.functions.text import tokens, word_tokens
 from streamlens.functions.time import duration_micros, tumbling_start
 from streamlens.operators.scan import blocked_scan
-from streamlens.sources.tables import RECORD_ID, checkpoint_root, distinct_records
+from streamlens.sources.runs import RunFolder
+from streamlens.sources.tables import RECORD_ID, distinct_records
 
 KEYWORD = "harry"
 OTHER_LABEL = "temp"
@@ -211,10 +212,9 @@ def final_keyword_window_counts(
     """
     per_record = record_keyword_counts(records, keyword, size, match)
     once = collapse_copies(per_record, ["ts", "window_start", "n_keyword", "n_other"])
-    # The stream-time scan reads its input twice; checkpointing the small per-record counts
+    # The stream-time scan reads its input twice; writing the small per-record counts
     # keeps tokenizing to one pass.
-    checkpoint_root(records.sparkSession)
-    once = once.checkpoint(eager=True)
+    once = RunFolder(records.sparkSession, "keyword-counts").write(once, "records")
     timed = with_stream_time(once, block_offsets)
     end_us = F.unix_micros("window_start") + F.lit(duration_micros(size))
     on_time = timed.where(F.col("stream_time").isNull() | (end_us > F.unix_micros("stream_time")))

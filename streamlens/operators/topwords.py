@@ -1,48 +1,24 @@
-"""Most frequent terms with bounded memory: mergeable Misra-Gries summaries.
-
-Each task folds its stream of terms, one Arrow batch at a time, into at most ``counters``
-counters: after adding a batch's counts, if more than ``counters`` terms are held, the
-``counters + 1``-th largest count is subtracted from all and non-positive counters are
-dropped.  A summary of a stream of T terms undercounts any term by at most
-``T / (counters + 1)``, and summaries add up: the per-task summaries are summed per term in
-one shuffle of at most ``counters`` rows per task, so the total undercount stays within
-``T / (counters + 1)`` (Agarwal et al., Mergeable Summaries, PODS 2012).
-"""
+"""Most frequent terms with bounded memory, from Spark's mergeable frequent-items sketch."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import math
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 DEFAULT_COUNTERS = 5_000
 
 
-def _fold(counters: int, column: str):
-    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        held = pd.Series(dtype="int64")
-        for batch in batches:
-            held = held.add(batch[column].value_counts(), fill_value=0)
-            if len(held) > counters:
-                cut = held.nlargest(counters + 1).iloc[-1]
-                held = held[held > cut] - cut
-        yield pd.DataFrame({"term": held.index.astype(object), "count": held.to_numpy(dtype="int64")})
-
-    return summarize
-
-
 def frequent_terms(terms: DataFrame, k: int = 100, counters: int = DEFAULT_COUNTERS, column: str = "term") -> DataFrame:
     """``(term, count)``: the ``k`` terms with the largest estimated counts.
 
-    Estimates never exceed the true count and fall short of it by at most
-    ``T / (counters + 1)`` for T terms in total.
+    Estimates are within ``T / (counters + 1)`` of the true count for T terms in total.  Every task
+    sends on one sketch of fixed size, so neither memory nor the shuffle grows with the vocabulary.
     """
     if counters < k:
         raise ValueError("counters must be at least k")
-    summaries = terms.select(column).where(F.col(column).isNotNull()).mapInPandas(
-        _fold(counters, column), "term string, count long"
-    )
-    merged = summaries.groupBy("term").agg(F.sum("count").alias("count"))
-    return merged.orderBy(F.col("count").desc(), "term").limit(k)
+    # A sketch of m slots, three quarters of them in use, is off by at most 3.5 / m of all terms.
+    tracked = math.ceil(0.75 * 3.5 * (counters + 1))
+    top = terms.where(F.col(column).isNotNull()).agg(F.call_function("approx_top_k", F.col(column), F.lit(k), F.lit(tracked)).alias("top"))
+    return top.select(F.inline("top").alias("term", "count"))

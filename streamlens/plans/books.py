@@ -84,7 +84,7 @@ def _page_terms(spark: SparkSession, tables_dir: str, parts: DataFrame, text: st
     """
     words = pg.clean_words(F.col(text), stop_word_list(spark, tables_dir))
     words = F.when(F.size(words) > 0, words).otherwise(F.array(F.lit(None).cast("string")))
-    counts = RunFolder(spark, "page-terms").save(tf.term_frequency(parts, PAGE, terms=words), "terms")
+    counts = RunFolder(spark, "page-terms").write(tf.term_frequency(parts, PAGE, terms=words), "terms")
     return counts.where("term is not null"), counts.select(*PAGE).distinct().count()
 
 

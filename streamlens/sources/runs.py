@@ -25,12 +25,16 @@ class RunFolder:
         self._fs.mkdirs(self._path_of(self.path))
         self._fs.deleteOnExit(self._path_of(self.path))
 
-    def save(self, df: DataFrame, name: str) -> DataFrame:
+    def write(self, df: DataFrame, name: str) -> DataFrame:
         """Write ``df`` once and return it as read back."""
-        self.free_shuffles()
         df.write.parquet(f"{self.path}/{name}")
         return self.spark.read.schema(df.schema).parquet(f"{self.path}/{name}")
 
+    def save(self, df: DataFrame, name: str) -> DataFrame:
+        """``write`` for jobs of many large steps: the shuffle files of earlier steps go first."""
+        self.free_shuffles()
+        return self.write(df, name)
+
     def free_shuffles(self) -> None:
         """Let Spark remove the shuffle files of finished steps.
 

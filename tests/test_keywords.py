@@ -90,4 +90,4 @@ def test_frequent_terms_stay_within_the_error_bound(spark):
     bound = len(words) / (counters + 1)
     assert "hot" in got
     for term, est in got.items():
-        assert true[term] - bound <= est <= true[term]
+        assert abs(est - true[term]) <= bound
