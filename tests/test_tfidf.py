@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import random
+import re
 from collections import Counter
 
 from pyspark.sql import functions as F
@@ -89,3 +90,11 @@ def test_related_documents_against_all_pairs(spark):
         assert all(r.doc_id != r.related_id and abs(r.similarity - cosine(r.doc_id, r.related_id)) < 1e-9 for r in rows)
         assert sum(r.similarity for r in rows) >= 0.95 * best
         assert not {"alone", "empty"} & {r.doc_id for r in rows}
+
+
+def test_related_documents_add_up_products_where_they_arise(spark):
+    docs = _docs(spark, [(i, f"w{i % 7} w{i % 5} w{i % 3} only{i}") for i in range(60)])
+    related = tf.related_documents(tf.tfidf(docs), 60, hot_rows=50)
+    plan = related._jdf.queryExecution().toString()
+    assert not re.search(r"hashpartitioning\(doc_id#\d+L?, related_id#", plan)  # a row for each pair with a common term
+    assert related.count() == 5 * 60
