@@ -163,3 +163,18 @@ def test_visitors_count_once_in_each_total(spark):
         (1, None): (3, 2), (2, None): (1, 1), (None, "asia"): (3, 2), (None, "europe"): (1, 1), (None, None): (4, 2),
     }
     assert ev.audience(spark.createDataFrame([], ENRICHED)).count() == 0
+
+
+def test_count_updates_exchange_each_view_once_and_not_for_each_window(spark):
+    # Views around the ends of minutes, where neighbouring windows are counted by two tasks.
+    rows = [(i, at(56 + i * 0.37), "asia" if i % 3 else "europe") for i in range(40)]
+    views = spark.createDataFrame(rows, "offset long, event_ts timestamp, region string")
+    updates = ev.window_count_updates(views, ["offset"])
+    final = updates._jdf.queryExecution().executedPlan().toString()
+    assert "explode(sequence" in final[final.index("Window") : final.index("Exchange")]
+    expected = []
+    for start in range(40, 80):
+        for region in ("asia", "europe"):
+            n = sum(at(start) <= t < at(start + 7) for _, t, r in rows if r == region)
+            expected += [(start, region, count) for count in range(1, n + 1)]
+    assert sorted((seconds_after_base(r.window_start), r.region, r["count"]) for r in updates.collect()) == sorted(expected)
