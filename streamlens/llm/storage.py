@@ -80,8 +80,10 @@ def map_texts(documents: DataFrame, make: Callable[[], Callable[[list], list]],
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         of_texts = make()
+        if carry:  # the text is part of the row, so it isn't sent a second time
+            batches = (batch.append_column("text", batch.column("document").field("text")) for batch in batches)
         for batch in text_slices(batches, "text", max_bytes):
             first, *rest = map(batch.column, kept)
             yield pa.RecordBatch.from_arrays([first, *of_texts(batch.column("text").to_pylist()), *rest], schema.names)
 
-    return rows.select("text", *kept).mapInArrow(run, schema)
+    return rows.select(*kept, *["text"] * (not carry)).mapInArrow(run, schema)

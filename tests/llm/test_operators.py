@@ -5,8 +5,10 @@ from __future__ import annotations
 import hashlib
 import os
 import random
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 from tiktoken.load import load_tiktoken_bpe
@@ -93,6 +95,29 @@ def test_repeated_passages_equal_every_window(spark, texts):
         assert (row.n_bytes, row.n_removed, bytes(row.kept)) == (len(data), gone.sum(), bytes(b for b, g in zip(data, gone) if not g))
 
 
+def test_finding_repeats_takes_little_memory_at_a_time():
+    draw = random.Random(6)
+    made_up = [draw.randbytes(2000).hex() for _ in range(1000)]
+    batch = pa.RecordBatch.from_pydict({"doc_id": list(range(1000)), "text": made_up})
+    tracemalloc.start()
+    try:
+        asked = sum(rows.num_rows for rows in repeated_text._questions(iter([batch]), repeated_text._all_runs, 4))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert asked >= 4 and peak < 80 << 20, peak
+
+
+@pytest.mark.parametrize("carry", [False, True])
+def test_texts_are_sent_to_python_once(spark, carry):
+    docs = spark.createDataFrame([(1, "a b", "x"), (2, None, "y")], "doc_id long, text string, source string")
+    lengths = storage.map_texts(docs, lambda: lambda texts: [pa.array([len(t or "") for t in texts])], "size long", carry)
+    assert sorted((row.doc_id, row.size) for row in lengths.collect()) == [(1, 3), (2, 0)]
+    assert not carry or sorted(tuple(row.document) for row in lengths.collect()) == [(1, "a b", "x"), (2, None, "y")]
+    sent = lengths._jdf.queryExecution().optimizedPlan().children().head().schema().simpleString()
+    assert sent.count("text:") == 1, sent
+
+
 def test_packing_places_every_token_once(spark, texts):
     frame, rows = texts
     definition = tokens.tokenizer_from_json(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
