@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import os
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -29,17 +29,20 @@ TAKEN_IN, BLOCK = 80_000, 500_000
 LEAST_GAIN = 0.99
 
 PIECE = "doc_id long, piece int, start long, length long, ids_crc32 long"
+PIECE_FIELDS = [("doc_id", pa.int64()), ("piece", pa.int32()), ("start", pa.int64()), ("length", pa.int64()), ("ids_crc32", pa.int64())]
+SEQUENCE_FIELDS = [("filled", pa.int32()), ("open", pa.bool_()), ("pieces", pa.list_(pa.struct(PIECE_FIELDS)))]
 SEQUENCE = f"filled int, open boolean, pieces array<struct<{PIECE.replace(' ', ':')}>>".replace(",:", ",")
 
 
-def token_pieces(documents: DataFrame, definition: str, length: int = 1024, separator: int = SEPARATOR_ID) -> DataFrame:
-    """Every document's ids and a separator, cut into pieces of ``length`` tokens.
+def token_pieces(definition: str, length: int = 1024, separator: int = SEPARATOR_ID) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """A function from batches of ``doc_id, text`` to batches of pieces of ``length`` tokens.
 
-    Only documents longer than ``length`` are cut, and then the first piece takes what the
-    full ones leave over.  A null text is empty: its document is the separator alone.
+    They hold every document's ids and a separator.  Only documents longer than ``length``
+    are cut, and then the first piece takes what the full ones leave over.  A null text is
+    empty: its document is the separator alone.
     """
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pd.DataFrame]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = RankEncoder(definition)
         end = np.array([separator], "<u4")
         for batch in text_slices(batches, "text"):
@@ -48,13 +51,9 @@ def token_pieces(documents: DataFrame, definition: str, length: int = 1024, sepa
                 ids = np.concatenate([ids, end])
                 edges = [0, *range((len(ids) - 1) % length + 1, len(ids) + 1, length)]
                 rows += [(doc, i, a, b - a, zlib.crc32(ids[a:b])) for i, (a, b) in enumerate(zip(edges, edges[1:]))]
-            columns = zip(*rows)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64()))],
-                ["doc_id", "piece", "start", "length", "ids_crc32"],
-            )
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, (_, t) in zip(zip(*rows), PIECE_FIELDS)], schema=pa.schema(PIECE_FIELDS))
 
-    return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, PIECE)
+    return run
 
 
 def best_fit(sizes: list[int], length: int) -> list[list[int]]:
@@ -96,30 +95,36 @@ def _fit(length: int):
     return fit
 
 
-def pack(pieces: DataFrame, folder: RunFolder, length: int = 1024) -> DataFrame:
+def pack(rows: DataFrame, folder: RunFolder, length: int = 1024, cut: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]] = iter) -> DataFrame:
     """Place every piece: its columns, ``sequence_id`` and the ``offset`` in that sequence.
 
+    ``rows`` are pieces, or what ``cut`` makes pieces of.  That happens in the Python process
+    that fits them, as a second one for each task would stay in memory after it.
+
     A task takes in about ``TAKEN_IN`` open sequences, whatever the input; more of them go to
     more tasks, and meet others in the next round.
     """
     fit = _fit(length)
 
-    def first(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def fit_pieces(waiting: list[tuple]) -> pa.RecordBatch:
+        return pa.RecordBatch.from_pandas(fit([p[3] for p in waiting], [[p] for p in waiting]), pa.schema(SEQUENCE_FIELDS), preserve_index=False)
+
+    def first(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting: list[tuple] = []
-        for frame in frames:
-            waiting += frame.itertuples(index=False, name=None)
+        for batch in cut(batches):
+            waiting += zip(*(column.to_pylist() for column in batch.columns))
             if len(waiting) >= BLOCK:
-                yield fit([p[3] for p in waiting], [[p] for p in waiting])
+                yield fit_pieces(waiting)
                 waiting = []
         if waiting:
-            yield fit([p[3] for p in waiting], [[p] for p in waiting])
+            yield fit_pieces(waiting)
 
     def again(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         taken = [(row.filled, [tuple(p.values()) if isinstance(p, dict) else tuple(p) for p in row.pieces]) for frame in frames for row in frame.itertuples()]
         if taken:
             yield fit(*map(list, zip(*taken)))
 
-    levels = [folder.save(pieces.mapInPandas(first, SEQUENCE), "sequences-0")]
+    levels = [folder.save(rows.mapInArrow(first, SEQUENCE), "sequences-0")]
     left = levels[0].where("open").count()
     while left:
         tasks = -(-left // TAKEN_IN)
@@ -141,7 +146,8 @@ def pack(pieces: DataFrame, folder: RunFolder, length: int = 1024) -> DataFrame:
 
 def pack_documents(spark: SparkSession, documents: DataFrame, tokenizer_dir: str | None = None, length: int = 1024) -> DataFrame:
     definition = tokenizer_from_json(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    return pack(token_pieces(documents, definition, length), RunFolder(spark, "packing"), length)
+    texts = documents.select(F.col("doc_id").cast("long"), "text")
+    return pack(texts, RunFolder(spark, "packing"), length, token_pieces(definition, length))
 
 
 def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:

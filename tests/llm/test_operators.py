@@ -136,6 +136,13 @@ def test_packing_places_every_token_once(spark, texts):
     assert len(by_sequence) <= 1.05 * sum(lengths) / 256 + 1
 
 
+def test_packing_needs_one_python_process_a_task(spark, texts, monkeypatch):
+    plans, save = [], packing.RunFolder.save
+    monkeypatch.setattr(packing.RunFolder, "save", lambda self, df, name: plans.append(df._jdf.queryExecution().optimizedPlan().toString()) or save(self, df, name))
+    assert packing.pack_documents(spark, texts[0]).count() >= len(texts[1])
+    assert plans and all(plan.count("MapIn") == 1 for plan in plans), plans
+
+
 def test_tokens_round_trip_and_offsets(spark, texts):
     frame, rows = texts
     definition = tokens.tokenizer_from_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
