regional_traffic_updates: sort windows and regions only, in tasks that keep their number

Symptom: regional_traffic_updates spilled to disk while it numbered the views of each window: 664 MB of 1210 MB spilled on 8 million views (2 GB heap, 6 cores).
Evidence: after the exchange each view becomes seven rows, which were sorted with arrival time, partition and offset, in 7 tasks; adaptive execution had merged the 200 partitions by their size before that growth.
Fix: a window with n views gives the counts 1 to n in any order, so only window and region are exchanged and sorted, and partitions are no longer merged before rows multiply.
Effect: at 1 GB of input CPU 1711 -> 1580 s, shuffle 3.15 -> 2.32 GB, spill 1.03 -> 0.00 GB, read 1.62 -> 1.28 GB, longest task 40 -> 27 s, peak JVM execution memory of a task 906 -> 369 MB; at 6 GB of input CPU 7563 -> 6662 s, shuffle 19.25 -> 14.29 GB, spill 9.60 -> 0.31 GB, read 9.45 -> 7.78 GB, longest task 146 -> 123 s, peak JVM execution memory of a task 973 -> 805 MB; with hot keys, at 1 GB of input CPU 1415 -> 1429 s, shuffle 2.99 -> 2.15 GB, spill 1.03 -> 0.00 GB, read 1.59 -> 1.26 GB, longest task 31 -> 24 s, peak JVM execution memory of a task 906 -> 369 MB.

@@ -370,14 +370,16 @@ def region_window_counts(enriched: DataFrame, size: str = "7 seconds", slide: st
 
 def window_count_updates(
     enriched: DataFrame,
-    arrival: list[str],
+    arrival: Sequence[str] = (),
     size: str = "7 seconds",
     slide: str = "1 second",
 ) -> DataFrame:
     """Every running count a per-record counter emits: ``(window_start, region, count)``.
 
-    Views are taken in ``arrival`` order (columns of ``enriched``); for each view and each of
-    its windows, ``count`` is the number of views of that window and region so far.
+    For each view and each of its windows there is one row, whose ``count`` is the number of views of
+    that window and region so far.  In whatever order views come, a window with n views gives the counts
+    1 to n.  So ``arrival``, the columns of that order, changes nothing, and only window and region are
+    exchanged and sorted.
 
     Views are exchanged before they are repeated for each of their windows: a task gets the views of
     a region for ``WINDOWS_AT_ONCE`` neighbouring windows, so few are needed by two tasks, and no
@@ -385,21 +387,23 @@ def window_count_updates(
     """
     size_us, slide_us = duration_micros(size), duration_micros(slide)
     span = WINDOWS_AT_ONCE * slide_us
-    views = enriched.select(*dict.fromkeys([*arrival, "region"]), F.unix_micros("event_ts").alias("_at"))
+    views = enriched.select("region", F.unix_micros("event_ts").alias("_at"))
     last = F.col("_at") - F.pmod("_at", F.lit(slide_us))
     first = last - F.floor((F.lit(size_us - 1) - F.pmod("_at", F.lit(slide_us))) / slide_us) * slide_us
-    views = views.withColumns({"_first": first, "_last": last}).where("_first <= _last")
+    views = views.select("region", first.alias("_first"), last.alias("_last")).where("_first <= _last")
     spans = F.sequence(F.floor(F.col("_first") / span), F.floor(F.col("_last") / span))
-    dealt = views.drop("_at").withColumn("_span", F.explode(spans)).repartition("_span", "region")
+    # A fixed number of tasks: merged by the size of what is exchanged, they would have to sort many times that.
+    tasks = int(enriched.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    dealt = views.withColumn("_span", F.explode(spans)).repartition(tasks, "_span", "region")
     starts = F.sequence(
         F.greatest("_first", F.col("_span") * span), F.least("_last", F.col("_span") * span + (span - slide_us)), F.lit(slide_us)
     )
-    per_window = dealt.select("_span", "region", *[c for c in dict.fromkeys(arrival) if c != "region"], F.explode(starts).alias("_start"))
-    order = Window.partitionBy("_span", "region", "_start").orderBy(*arrival)
+    per_window = dealt.select("_span", "region", F.explode(starts).alias("_start"))
+    any_order = Window.partitionBy("_start", "region", "_span").orderBy("_start")
     return per_window.select(
         F.timestamp_micros("_start").alias("window_start"),
         "region",
-        F.row_number().over(order).cast("long").alias("count"),
+        F.row_number().over(any_order).cast("long").alias("count"),
     )
 
 

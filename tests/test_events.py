@@ -178,3 +178,20 @@ def test_count_updates_exchange_each_view_once_and_not_for_each_window(spark):
             n = sum(at(start) <= t < at(start + 7) for _, t, r in rows if r == region)
             expected += [(start, region, count) for count in range(1, n + 1)]
     assert sorted((seconds_after_base(r.window_start), r.region, r["count"]) for r in updates.collect()) == sorted(expected)
+
+
+def test_count_updates_sort_windows_and_regions_only(spark):
+    # Busy seconds, a view without region, one without time, and windows that don't start at every view's second.
+    rows = [(i, at(i // 20 * 0.9), "asia" if i % 3 else "europe") for i in range(200)] + [(200, at(3), None), (201, None, "asia")]
+    views = spark.createDataFrame(rows, "offset long, event_ts timestamp, region string")
+    for slide in (1, 3):
+        updates = ev.window_count_updates(views, ["offset"], "7 seconds", f"{slide} seconds")
+        plan = updates._jdf.queryExecution().executedPlan().toString()
+        assert "offset" not in plan[plan.index("Window") : plan.index("Exchange")]
+        expected = []
+        for start in range(-9, 12, slide):
+            for region in ("asia", "europe", None):
+                n = sum(at(start) <= t < at(start + 7) for _, t, r in rows if t and r == region)
+                expected += [(start, region, count) for count in range(1, n + 1)]
+        found = [(seconds_after_base(r.window_start), r.region, r["count"]) for r in updates.collect()]
+        assert sorted(found, key=str) == sorted(((float(s), r, c) for s, r, c in expected), key=str)
